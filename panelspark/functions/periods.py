@@ -29,7 +29,7 @@ def quarter_label_to_date(label: Column) -> Column:
     pattern = "^" + QUARTER_LABEL_PATTERN
     period = F.regexp_extract(label, pattern, 1)
     year = F.regexp_extract(label, pattern, 2)
-    month = F.element_at(_literal_map(QUARTER_START_MONTH), period)
+    month = F.try_element_at(_literal_map(QUARTER_START_MONTH), period)
     return F.when(period != "", F.make_date(year.cast("int"), month, F.lit(1)))
 
 

@@ -101,7 +101,7 @@ def extract_quarterly(
             & F.col("row").isin(rows)
             & F.col("col").between(L.FIRST_QUARTER_COL, L.LAST_QUARTER_COL)
         )
-        .select("source", "col", F.element_at(pos, F.col("row")).alias("p"), value.alias("value"))
+        .select("source", "col", F.try_element_at(pos, F.col("row")).alias("p"), value.alias("value"))
         .select(
             "source", "col", *[F.col("p")[k].alias(k) for k in key_names],
             F.col("p")["metric"].alias("metric"), "value", F.lit(None).cast("date").alias("date"),
@@ -127,7 +127,7 @@ def extract_quarterly(
         .filter(F.col("date").isNotNull())
     )
     if not keep_empty:
-        grouped = grouped.filter(F.coalesce(*[F.col(m).isNotNull() for m in metrics]))
+        grouped = grouped.filter(F.col(metrics[0]).isNotNull())
     return grouped.select("source", *key_names, "date", *metrics)
 
 
@@ -143,7 +143,7 @@ def year_columns(cells: DataFrame) -> DataFrame:
         )
         .select(
             "source",
-            F.element_at(section, F.col("row")).alias("metric"),
+            F.try_element_at(section, F.col("row")).alias("metric"),
             "col",
             whole_number_year(F.col("number"), F.col("text")).alias("year"),
         )
@@ -174,7 +174,7 @@ def extract_yearly_long(cells: DataFrame) -> DataFrame:
             & F.col("row").isin(sorted({p.row for p in positions}))
             & F.col("col").between(L.FIRST_YEAR_COL, L.LAST_YEAR_COL)
         )
-        .select("source", "col", F.element_at(pos, F.col("row")).alias("p"), F.col("number").alias("value"))
+        .select("source", "col", F.try_element_at(pos, F.col("row")).alias("p"), F.col("number").alias("value"))
         .select(
             "source", F.col("p")["metric"].alias("metric"), F.col("p")["province"].alias("province"),
             "col", "value", F.lit(None).cast("int").alias("year"),

@@ -102,6 +102,7 @@ def project(
     steps: int = STEPS,
     scenarios=SCENARIOS,
     confidence: float = CONFIDENCE,
+    with_step: bool = False,
 ) -> DataFrame:
     """Scenario projections with 95% prediction bands, one row per series, step and scenario.
 
@@ -137,10 +138,11 @@ def project(
         .withColumn("date", F.add_months(F.col("last_date"), i * 3))
         .withColumn("is_projection", F.lit(True))
         .withColumn("scenario", F.col("sc.scenario"))
+        .withColumn("step", i.cast("int"))
     )
     return with_calendar(out).select(
         *keys, "date", "year", "quarter", "quarter_label", "projected_rate", "projected_rate_upper",
-        "projected_rate_lower", "is_projection", "scenario",
+        "projected_rate_lower", "is_projection", "scenario", *(["step"] if with_step else []),
     )
 
 
@@ -178,8 +180,8 @@ def unemployment_fit(labour: DataFrame, keys=("source", "province")) -> DataFram
     return fit_trends(labour, list(keys), "unemployment_rate")
 
 
-def projections(labour: DataFrame, keys=("source", "province"), steps: int = STEPS) -> DataFrame:
-    return project(unemployment_fit(labour, keys), list(keys), steps=steps)
+def projections(labour: DataFrame, keys=("source", "province"), steps: int = STEPS, with_step: bool = False) -> DataFrame:
+    return project(unemployment_fit(labour, keys), list(keys), steps=steps, with_step=with_step)
 
 
 def trend_summary(labour: DataFrame, keys=("source", "province")) -> DataFrame:
