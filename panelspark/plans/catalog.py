@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from panelspark.plans import areas, build, checks, facts, reports
+from panelspark.streaming import incremental, panels
 
 JOBS = {
     "labour_status_fact": facts.labour_status_fact,
@@ -65,4 +66,9 @@ JOBS = {
     "workbook_sheet_check": checks.workbook_sheet_check,
     "quarter_coverage_report": checks.quarter_coverage_report,
     "national_total_check": checks.national_total_check,
+    "incremental_cell_ingest": incremental.incremental_cell_ingest,
+    "release_revision_upsert": incremental.release_revision_upsert,
+    "fact_tables_refresh": incremental.fact_tables_refresh,
+    "streaming_labour_status": panels.streaming_labour_status,
+    "streaming_sector_totals": panels.streaming_sector_totals,
 }
