@@ -4,11 +4,12 @@ A sheet layout names, for a set of rows, the entity keys and the measure each ro
 columns come from the sheet's own header: quarter labels in row 2 of survey sheets, year numbers
 in the section headers of regional output sheets.
 
-Instead of joining value cells to the header, both are tagged and grouped together: the header
-contributes one marker row per (source, entity, period column) carrying the date, the value cells
-contribute their number.  One ``groupBy`` over (source, entity keys, col) then yields the panel.
-It is a single shuffle with map-side partial aggregation, which also collapses repeated copies of
-a cell before they cross the network; nothing grows with the number of workbooks on the driver.
+Instead of joining value cells to the header, header and value cells of a sheet are read by one
+scan and grouped together: each header cell fans out to one marker per layout entity carrying
+the column's period, and one ``groupBy`` over (source, entity, col) collects the values.  That
+is a single shuffle with map-side partial aggregation, which also collapses repeated copies of a
+cell before they cross the network, and no join.  Nothing grows with the number of workbooks on
+the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.numbers import NUMBER_RULES, whole_number_year
@@ -89,46 +90,55 @@ def extract_quarterly(
 ) -> DataFrame:
     """Panel of one survey sheet: (source, *key_names, date, *metrics).
 
+    One scan reads the header row and the layout rows of the sheet.  A header cell fans out to
+    one marker per layout entity carrying the column's quarter date; a value cell becomes one
+    row of its entity and measure.  One ``groupBy`` over (source, entity, col) then yields the
+    panel rows, with narrow aggregates that stay in generated code and collapse repeated copies
+    of a cell map-side.  The result is redistributed by source only: a source has at most one
+    row per entity and header column, so partitions are bounded, and the leftmost-column rule
+    for repeated quarters and every later window keyed by source reuse that partitioning.
+
     ``keep_empty`` gives one row per source, entity and quarter column even when its cells are
     missing (values null).  Otherwise a row needs a usable value of its single metric.
     """
     rows = sorted({p.row for p in positions})
     value = NUMBER_RULES[rule](F.col("number"), F.col("text"))
-    pos = _position_map(positions, key_names)
-    values = (
+    is_header = F.col("row") == L.QUARTER_HEADER_ROW
+    markers = F.transform(
+        _key_array(positions, key_names) if key_names else F.array(F.struct(F.lit(None).alias("_none"))),
+        lambda k: F.struct(
+            *[k[n].alias(n) for n in key_names], F.lit(None).cast("string").alias("metric"),
+            F.lit(None).cast("double").alias("value"), quarter_label_to_date(F.col("text")).alias("date"),
+        ),
+    )
+    pos = F.try_element_at(_position_map(positions, key_names), F.col("row"))
+    cell_row = F.array(F.struct(
+        *[pos[n].alias(n) for n in key_names], pos["metric"].alias("metric"), value.alias("value"),
+        F.lit(None).cast("date").alias("date"),
+    ))
+    tagged = (
         cells.filter(
             (F.col("sheet") == sheet)
-            & F.col("row").isin(rows)
+            & F.col("row").isin([L.QUARTER_HEADER_ROW, *rows])
             & F.col("col").between(L.FIRST_QUARTER_COL, L.LAST_QUARTER_COL)
         )
-        .select("source", "col", F.try_element_at(pos, F.col("row")).alias("p"), value.alias("value"))
-        .select(
-            "source", "col", *[F.col("p")[k].alias(k) for k in key_names],
-            F.col("p")["metric"].alias("metric"), "value", F.lit(None).cast("date").alias("date"),
-        )
-    )
-    header = quarter_columns(cells, [sheet])
-    if key_names:
-        header = header.select("source", "col", "date", F.explode(_key_array(positions, key_names)).alias("k"))
-    markers = (
-        header.select(
-            "source", "col", *[F.col("k")[k].alias(k) for k in key_names],
-            F.lit(None).cast("string").alias("metric"), F.lit(None).cast("double").alias("value"),
-            "date",
-        )
+        .select("source", "col", F.explode(F.when(is_header, markers).otherwise(cell_row)).alias("t"))
+        .select("source", "col", "t.*")
     )
     grouped = (
-        values.unionByName(markers)
-        .groupBy("source", *key_names, "col")
+        tagged.groupBy("source", *key_names, "col")
         .agg(
             F.max("date").alias("date"),
             *[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in metrics],
         )
         .filter(F.col("date").isNotNull())
+        .repartition("source")
     )
+    leftmost = F.min("col").over(Window.partitionBy("source", *key_names, "date"))
+    out = grouped.withColumn("_leftmost", leftmost).filter(F.col("col") == F.col("_leftmost"))
     if not keep_empty:
-        grouped = grouped.filter(F.col(metrics[0]).isNotNull())
-    return grouped.select("source", *key_names, "date", *metrics)
+        out = out.filter(F.col(metrics[0]).isNotNull())
+    return out.select("source", *key_names, "date", *metrics)
 
 
 def year_columns(cells: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from panelspark.operators import facts as FA
 from panelspark.operators import forecast as FC
 from panelspark.operators import layouts as L
 from panelspark.operators.releases import upsert_reduce
+from panelspark.plans.build import cells_of_interest
 from panelspark.sources import tables as T
 from panelspark.sources.sinks import FACT_SCHEMAS
 from panelspark.streaming.store import KeyedStore
@@ -141,7 +142,8 @@ def fact_tables_refresh(
     """Keep the ten fact tables current as workbooks land; returns (table_name, row_count).
 
     Nine facts depend only on their own workbook, so each batch builds them for its files and
-    replaces those sources' rows.  The annual labour-and-output fact pairs a survey with its
+    replaces those sources' rows.  A batch first writes the cells the facts read (header and
+    layout rows) to the shared folder once, and builds every fact from that copy.  The annual labour-and-output fact pairs a survey with its
     area's output workbook, which may arrive later or be replaced, so it is rebuilt at the end
     from the stored annual means, stored output facts and the listing (all small).
     """
@@ -157,7 +159,9 @@ def fact_tables_refresh(
         batch_files = tagged.filter(F.col("_arrival") == arrival)
         batch = done.next_batch()
         replaced = batch_files.select("source")
-        cells = _cells_of(spark, tables_dir, batch_files)
+        staged = f"{root}/_staged/batch={batch}"
+        cells_of_interest(_cells_of(spark, tables_dir, batch_files)).write.mode("overwrite").parquet(staged)
+        cells = spark.read.parquet(staged)
 
         def write(name, df):
             stores[name].write_batch(batch, df, replaced)
