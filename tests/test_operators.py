@@ -220,3 +220,24 @@ def test_merge_latest_revision_order_free(spark):
             labour = labour.withColumn(m, F.lit(None).cast("double"))
     got = {r.date: (r.source, r.unemployment_rate) for r in R.merge_latest_revision(labour, files).collect()}
     assert got == {dt.date(2019, 1, 1): ("r3", None), dt.date(2018, 1, 1): ("r1", 2.0)}
+
+
+def test_read_geojson_documents(spark):
+    import json
+    import tempfile
+
+    from panelspark.sources.boundaries import read_geojson
+
+    # A made-up boundary document: two regions, one under its alias, geometry kept as text.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    doc = {"type": "FeatureCollection", "features": [
+        {"type": "Feature", "properties": {"name": "KwaZulu Natal"},
+         "geometry": {"type": "Polygon", "coordinates": [[[30.0, -29.0], [31.0, -29.0], [30.5, -28.0], [30.0, -29.0]]]}},
+        {"type": "Feature", "properties": {"name": "Gauteng"},
+         "geometry": {"type": "Polygon", "coordinates": [[[28.0, -26.0], [29.0, -26.0], [28.5, -25.0], [28.0, -26.0]]]}},
+    ]}
+    with open(f"{folder}/regions.geojson", "w") as f:
+        json.dump(doc, f)
+    bounds = read_geojson(spark, folder, area_code="A")
+    rows = sorted((r.position, r.name, r.province, json.loads(r.geometry)["type"]) for r in boundary_features(bounds).collect())
+    assert rows == [(1, "KwaZulu Natal", "KwaZulu-Natal", "Polygon"), (2, "Gauteng", "Gauteng", "Polygon")]
