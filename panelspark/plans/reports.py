@@ -37,9 +37,11 @@ def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dim_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = _cells(spark, tables_dir)
     labour = FA.labour_status(cells)
+    fit = FC.unemployment_fit(labour)
+    keys = ["source", "province"]
     return M.dim_province(
         labour, FA.industry_employment(cells), FA.neet_by_province(cells), FA.provincial_gdp(cells),
-        FC.projections(labour), FC.trend_summary(labour),
+        FC.project(fit, keys), FC.summarise(fit, keys),
     )
 
 

@@ -143,14 +143,17 @@ def fact_tables_refresh(
 
     Nine facts depend only on their own workbook, so each batch builds them for its files and
     replaces those sources' rows.  A batch first writes the cells the facts read (header and
-    layout rows) to the shared folder once, and builds every fact from that copy.  The annual labour-and-output fact pairs a survey with its
+    layout rows) to the shared folder once, and builds every fact from that copy.  All facts of a
+    batch become visible together when the batch's delivery ledger entry is written.  The annual labour-and-output fact pairs a survey with its
     area's output workbook, which may arrive later or be replaced, so it is rebuilt at the end
     from the stored annual means, stored output facts and the listing (all small).
     """
     root = out_dir or T.work_dir(spark, tables_dir, "refresh")
     done = KeyedStore(spark, f"{root}/_deliveries", ["source"])
-    stores = {n: KeyedStore(spark, f"{root}/{n}", ["source"], FACT_SCHEMAS[n]) for n in PER_SOURCE_FACTS}
-    stores["annual_means"] = KeyedStore(spark, f"{root}/_annual_means", ["source"], ANNUAL_SCHEMA)
+    stores = {
+        n: KeyedStore(spark, f"{root}/{n}", ["source"], FACT_SCHEMAS[n], committed_by=done) for n in PER_SOURCE_FACTS
+    }
+    stores["annual_means"] = KeyedStore(spark, f"{root}/_annual_means", ["source"], ANNUAL_SCHEMA, committed_by=done)
     files = T.workbook_files(spark, tables_dir)
     tagged, ids = arrival_batches(pending_deliveries(files, done), batches)
     for n, arrival in enumerate(ids):
@@ -158,13 +161,12 @@ def fact_tables_refresh(
             break
         batch_files = tagged.filter(F.col("_arrival") == arrival)
         batch = done.next_batch()
-        replaced = batch_files.select("source")
         staged = f"{root}/_staged/batch={batch}"
         cells_of_interest(_cells_of(spark, tables_dir, batch_files)).write.mode("overwrite").parquet(staged)
         cells = spark.read.parquet(staged)
 
         def write(name, df):
-            stores[name].write_batch(batch, df, replaced)
+            stores[name].write_batch(batch, df, None)
 
         write("fact_labour_status", FA.labour_status_fact(cells))
         labour = spark.read.parquet(f"{stores['fact_labour_status'].data_path}/batch={batch}")
@@ -198,4 +200,5 @@ def refreshed_fact(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A fact table as currently held by :func:`fact_tables_refresh` under ``root``."""
     if name == "fact_unemployment_gdp_annual":
         return spark.read.parquet(f"{root}/{name}")
-    return KeyedStore(spark, f"{root}/{name}", ["source"], FACT_SCHEMAS[name]).current()
+    done = KeyedStore(spark, f"{root}/_deliveries", ["source"])
+    return KeyedStore(spark, f"{root}/{name}", ["source"], FACT_SCHEMAS[name], committed_by=done).current()

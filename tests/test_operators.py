@@ -241,3 +241,20 @@ def test_read_geojson_documents(spark):
     bounds = read_geojson(spark, folder, area_code="A")
     rows = sorted((r.position, r.name, r.province, json.loads(r.geometry)["type"]) for r in boundary_features(bounds).collect())
     assert rows == [(1, "KwaZulu Natal", "KwaZulu-Natal", "Polygon"), (2, "Gauteng", "Gauteng", "Polygon")]
+
+
+def test_exported_fact_is_ordered_and_round_trips(spark, data_root):
+    import tempfile
+
+    from panelspark.sources.sinks import export_fact
+
+    from panelspark.sources.tables import sheet_cells
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    built = FA.labour_status_fact(sheet_cells(spark, f"{data_root}/odd"))
+    back = export_fact(spark, built, out, "fact_labour_status")
+    assert back.columns == built.columns and back.dtypes == built.dtypes
+    assert back.exceptAll(built).count() == 0 and built.exceptAll(back).count() == 0
+    keys = [(r.source, r.province, r.date) for r in spark.read.schema(back.schema).option("header", True).csv(f"{out}/fact_labour_status").collect()]
+    assert keys == sorted(keys)
