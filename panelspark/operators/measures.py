@@ -8,7 +8,7 @@ range frame over a quarter index, so a missing quarter never shifts the comparis
 from __future__ import annotations
 
 import datetime as dt
-from typing import Iterable, Sequence
+from typing import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -145,15 +145,15 @@ def industry_mix(industry: DataFrame, date: dt.date | None = None) -> DataFrame:
     )
 
 
-def province_map(labour: DataFrame, files: DataFrame, features: DataFrame) -> DataFrame:
+def province_map(labour: DataFrame, files: DataFrame, bounds: DataFrame, features: DataFrame) -> DataFrame:
     """Mean rate per source and province with the geometry of the area's boundary document.
 
-    The document is the area's one with the smallest path; a repeated region takes its first
-    feature.  Provinces without a geometry are kept.
+    The document is the area's one with the smallest path (even if it has no features); a
+    repeated region takes its first feature.  Provinces without a geometry are kept.
     """
     means = labour.groupBy("source", "province").agg(F.avg("unemployment_rate").alias("mean_rate"))
     area = files.select("source", "area_code")
-    doc = features.groupBy("area_code").agg(F.min("source").alias("doc"))
+    doc = bounds.groupBy("area_code").agg(F.min("source").alias("doc"))
     shapes = features.groupBy(F.col("source").alias("doc"), "province").agg(
         F.min_by("geometry", "position").alias("geometry")
     )
@@ -312,3 +312,29 @@ def sector_share_change(sector_fact: DataFrame) -> DataFrame:
         F.max(F.when(F.col("date") == F.col("_last"), share)).alias("latest_share"),
     )
     return g.withColumn("change_pp", F.col("latest_share") - F.col("first_share"))
+
+
+def province_rate_volatility(labour_fact: DataFrame) -> DataFrame:
+    """How noisy each province's rate is: count, mean, sample standard deviation and largest
+    absolute size of its quarter-on-quarter changes (row-based, as in the labour fact)."""
+    qoq = F.col("unemployment_rate_qoq")
+    return labour_fact.groupBy("source", "province").agg(
+        F.count(qoq).alias("changes"),
+        F.avg(qoq).alias("mean_change"),
+        F.stddev_samp(qoq).alias("change_sd"),
+        F.max(F.abs(qoq)).alias("max_abs_change"),
+    )
+
+
+def sector_concentration(industry: DataFrame) -> DataFrame:
+    """Herfindahl index of sector employment per province and quarter: the sum of squared sector
+    shares (as fractions), from 1/10 for an even spread to 1 for a single sector."""
+    e = F.col("employed")
+    g = industry.groupBy("source", "province", "date").agg(
+        F.count(e).alias("sectors"), F.sum(e).alias("total_employed"), F.sum(e * e).alias("_sq")
+    )
+    total = F.col("total_employed")
+    return g.select(
+        "source", "province", "date", "sectors", "total_employed",
+        F.try_divide(F.col("_sq"), total * total).alias("hhi"),
+    )

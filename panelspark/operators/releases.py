@@ -200,3 +200,16 @@ def late_arrivals(files: DataFrame) -> DataFrame:
     return counted.join(s, "source").select(
         "source", "area_code", "period_end", "ingested_at", "overtaken_by", lag_days.alias("lag_days")
     )
+
+
+def revision_summary(labour: DataFrame, files: DataFrame) -> DataFrame:
+    """Per pair of consecutive releases: quarters compared and the mean, mean absolute and
+    largest absolute revision of province unemployment rates."""
+    d = revision_diff(labour, files)
+    r = F.col("revision")
+    return d.groupBy("area_code", "older_source", "newer_source").agg(
+        F.count(F.lit(1)).alias("compared"),
+        F.avg(r).alias("mean_revision"),
+        F.avg(F.abs(r)).alias("mean_abs_revision"),
+        F.max(F.abs(r)).alias("max_abs_revision"),
+    )

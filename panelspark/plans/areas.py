@@ -88,3 +88,8 @@ def unmatched_gdp_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source", "province", "year",
         F.when(F.col("output_source").isNull(), F.lit("no_output_workbook")).otherwise(F.lit("no_output_year")).alias("reason"),
     )
+
+
+def release_revision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    labour, files = _inputs(spark, tables_dir)
+    return R.revision_summary(labour, files)

@@ -49,6 +49,8 @@ JOBS = {
     "province_sector_share": reports.province_sector_share,
     "province_sector_yoy": reports.province_sector_yoy,
     "sector_share_change": reports.sector_share_change,
+    "province_rate_volatility": reports.province_rate_volatility,
+    "sector_concentration": reports.sector_concentration,
     "area_release_catalog": areas.area_release_catalog,
     "late_arrival_report": areas.late_arrival_report,
     "release_revision_diff": areas.release_revision_diff,
@@ -59,6 +61,7 @@ JOBS = {
     "projection_backtest": areas.projection_backtest,
     "forecast_accuracy_by_step": areas.forecast_accuracy_by_step,
     "unmatched_gdp_report": areas.unmatched_gdp_report,
+    "release_revision_summary": areas.release_revision_summary,
     "quarter_header_catalog": checks.quarter_header_catalog,
     "cell_number_parse": checks.cell_number_parse,
     "layout_cell_quarantine": checks.layout_cell_quarantine,

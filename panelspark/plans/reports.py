@@ -81,8 +81,8 @@ def boundary_name_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def province_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = B.boundary_features(T.region_bounds(spark, tables_dir))
-    return M.province_map(_labour(spark, tables_dir), T.workbook_files(spark, tables_dir), features)
+    bounds = T.region_bounds(spark, tables_dir)
+    return M.province_map(_labour(spark, tables_dir), T.workbook_files(spark, tables_dir), bounds, B.boundary_features(bounds))
 
 
 def province_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,3 +144,11 @@ def province_sector_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sector_share_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.sector_share_change(_sectors(spark, tables_dir))
+
+
+def province_rate_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.province_rate_volatility(FA.labour_status_fact(_cells(spark, tables_dir)))
+
+
+def sector_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.sector_concentration(_industry(spark, tables_dir))

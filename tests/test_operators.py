@@ -258,3 +258,23 @@ def test_exported_fact_is_ordered_and_round_trips(spark, data_root):
     assert back.exceptAll(built).count() == 0 and built.exceptAll(back).count() == 0
     keys = [(r.source, r.province, r.date) for r in spark.read.schema(back.schema).option("header", True).csv(f"{out}/fact_labour_status").collect()]
     assert keys == sorted(keys)
+
+
+def test_province_map_uses_smallest_document_even_if_empty(spark):
+    # Made-up documents: the area's first document by path has no features at all.
+    feats = "features array<struct<properties: struct<name: string>, geometry: string>>"
+    bounds = spark.createDataFrame(
+        [("a/0.json", "A", []),
+         ("a/1.json", "A", [{"properties": {"name": "Gauteng"}, "geometry": "g1"}]),
+         ("b/1.json", "B", [{"properties": {"name": "KwaZulu Natal"}, "geometry": "k1"},
+                            {"properties": {"name": "KwaZulu-Natal"}, "geometry": "k2"}])],
+        f"source string, area_code string, {feats}",
+    )
+    files = spark.createDataFrame([("s1", "A"), ("s2", "B"), ("s3", "C")], "source string, area_code string")
+    labour = spark.createDataFrame(
+        [("s1", "Gauteng", 10.0), ("s1", "Gauteng", 20.0), ("s2", "KwaZulu-Natal", None), ("s3", "Limpopo", 5.0)],
+        "source string, province string, unemployment_rate double",
+    )
+    got = {(r.source, r.province): (r.mean_rate, r.geometry)
+           for r in M.province_map(labour, files, bounds, boundary_features(bounds)).collect()}
+    assert got == {("s1", "Gauteng"): (15.0, None), ("s2", "KwaZulu-Natal"): (None, "k1"), ("s3", "Limpopo"): (5.0, None)}
