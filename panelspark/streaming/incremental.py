@@ -136,11 +136,14 @@ ANNUAL_SCHEMA = (
 
 
 def fact_tables_refresh(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batches: int = 2,
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batches: int = 1,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Keep the ten fact tables current as workbooks land; returns (table_name, row_count).
 
+    By default a run takes everything that landed since the last run as one arrival batch;
+    ``batches`` splits it into more.
+
     Nine facts depend only on their own workbook, so each batch builds them for its files and
     replaces those sources' rows.  A batch first writes the cells the facts read (header and
     layout rows) to the shared folder once, and builds every fact from that copy.  All facts of a
