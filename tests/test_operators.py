@@ -14,9 +14,6 @@ from panelspark.operators import releases as R
 from panelspark.sources.boundaries import boundary_features, boundary_name_check
 from panelspark.sources.tables import CELL_SCHEMA
 
-Q = ["Jan-Mar", "Apr-Jun", "Jul-Sep", "Oct-Dec"]
-
-
 def cells_df(spark, cells):
     rows = []
     for (source, sheet, row, col), v in cells:
