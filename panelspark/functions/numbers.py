@@ -70,9 +70,12 @@ def whole_number_year(number: Column, text: Column) -> Column:
 NUMBER_RULES = {"raw": raw_number, "cleaned": cleaned_number, "strict": strict_number}
 
 
-def clip(x: Column, low: float = 0.0, high: float = 100.0) -> Column:
-    """Bound to [low, high]; null stays null."""
-    return F.when(x < low, F.lit(low)).when(x > high, F.lit(high)).otherwise(x)
+def clip(x: Column, low: float = 0.0, high: float | None = 100.0) -> Column:
+    """Bound to [low, high] (no upper bound when high is None); null stays null."""
+    bounded = F.when(x < low, F.lit(low))
+    if high is not None:
+        bounded = bounded.when(x > high, F.lit(high))
+    return bounded.otherwise(x)
 
 
 def round_half_even(x: Column, places: int) -> Column:

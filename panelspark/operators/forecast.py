@@ -103,9 +103,14 @@ def project(
     scenarios=SCENARIOS,
     confidence: float = CONFIDENCE,
     with_step: bool = False,
+    bounds: tuple[float, float | None] = (0.0, 100.0),
+    name: str = "projected_rate",
 ) -> DataFrame:
     """Scenario projections with 95% prediction bands, one row per series, step and scenario.
 
+    ``bounds`` is the clipping range (a rate in percent by default; no upper bound for counts)
+    and ``name`` the name of the projected column (bands are ``<name>_upper`` / ``<name>_lower``).
+
     At step i the line is evaluated at x0 = last_x + 91 i and clipped to [0, 100].  A scenario
     (k, m) shifts it by k |slope per quarter| i, clipped again, and spans m times the prediction
     half-width t s sqrt(1 + 1/n + (x0 - mean_x)^2 / Sxx), each bound clipped.  Values are
@@ -126,23 +131,26 @@ def project(
         F.col("t") * F.col("residual_se")
         * F.sqrt(F.lit(1.0) + F.lit(1.0) / F.col("n") + dx * dx / F.col("sxx"))
     )
-    point = clip(F.col("intercept") + F.col("slope_per_day") * x0)
+    low, high = bounds
+    point = clip(F.col("intercept") + F.col("slope_per_day") * x0, low, high)
     slope_q = F.col("slope_per_day") * F.lit(float(DAYS_PER_STEP))
-    value = clip(point + F.col("sc.k") * F.abs(slope_q) * i)
+    value = clip(point + F.col("sc.k") * F.abs(slope_q) * i, low, high)
+    upper = clip(F.col("_v") + F.col("sc.m") * F.col("_margin"), low, high)
+    lower = clip(F.col("_v") - F.col("sc.m") * F.col("_margin"), low, high)
     out = (
         g.withColumn("_v", value)
         .withColumn("_margin", margin)
-        .withColumn("projected_rate_upper", round_half_even(clip(F.col("_v") + F.col("sc.m") * F.col("_margin")), 2))
-        .withColumn("projected_rate_lower", round_half_even(clip(F.col("_v") - F.col("sc.m") * F.col("_margin")), 2))
-        .withColumn("projected_rate", round_half_even(F.col("_v"), 2))
+        .withColumn(f"{name}_upper", round_half_even(upper, 2))
+        .withColumn(f"{name}_lower", round_half_even(lower, 2))
+        .withColumn(name, round_half_even(F.col("_v"), 2))
         .withColumn("date", F.add_months(F.col("last_date"), i * 3))
         .withColumn("is_projection", F.lit(True))
         .withColumn("scenario", F.col("sc.scenario"))
         .withColumn("step", i.cast("int"))
     )
     return with_calendar(out).select(
-        *keys, "date", "year", "quarter", "quarter_label", "projected_rate", "projected_rate_upper",
-        "projected_rate_lower", "is_projection", "scenario", *(["step"] if with_step else []),
+        *keys, "date", "year", "quarter", "quarter_label", name, f"{name}_upper",
+        f"{name}_lower", "is_projection", "scenario", *(["step"] if with_step else []),
     )
 
 
@@ -194,3 +202,10 @@ def long_metrics(panel: DataFrame, keys: Sequence[str], metrics: Sequence[str])
     return panel.select(*keys, "date", F.explode(pairs).alias("mv")).select(
         *keys, "date", F.col("mv.metric").alias("metric"), F.col("mv.value").alias("value")
     )
+
+
+def employment_projections(labour: DataFrame, keys=("source", "province")) -> DataFrame:
+    """Province employment (thousands) projected like the rate: same fit window, steps, bands and
+    scenarios, bounded below by zero only."""
+    fit = fit_trends(labour, list(keys), "employed")
+    return project(fit, list(keys), bounds=(0.0, None), name="projected_employed")

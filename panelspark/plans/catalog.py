@@ -51,6 +51,7 @@ JOBS = {
     "sector_share_change": reports.sector_share_change,
     "province_rate_volatility": reports.province_rate_volatility,
     "sector_concentration": reports.sector_concentration,
+    "province_employment_forecast": reports.province_employment_forecast,
     "area_release_catalog": areas.area_release_catalog,
     "late_arrival_report": areas.late_arrival_report,
     "release_revision_diff": areas.release_revision_diff,

@@ -152,3 +152,7 @@ def province_rate_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sector_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.sector_concentration(_industry(spark, tables_dir))
+
+
+def province_employment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FC.employment_projections(_labour(spark, tables_dir))
