@@ -32,6 +32,6 @@ def test_extraction_scan_is_pushed_down_and_pruned(spark, data_root):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert len(scans) == 1
     assert "EqualTo(sheet,Table 2.3)" in scans[0]
-    assert "In(row, [" in scans[0]
-    # Only the Gauteng block rows (and the header row) are read.
-    assert "274" in scans[0] and "22," not in scans[0]
+    # The pushed row list is sorted: the header row, then the Gauteng block (270 on).  Rows of
+    # blocks above Gauteng (such as Western Cape's from 22) would come between them.
+    assert "In(row, [2,270,271," in scans[0]
