@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from panelspark.llm.chat import chat_digests, formatted_chats
 from panelspark.llm.licenses import license_scan
 from panelspark.llm.packing import packed
+from panelspark.llm.repeats import without_repeats
 from panelspark.llm.secrets import secret_findings
 from panelspark.llm.sharding import sharded
 from panelspark.llm.simhash import near_duplicates
@@ -44,6 +45,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "held_out", "found.score", (F.col("found.score") >= TOXIC).cast("int").alias("predicted"), "found.sentences")
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte passages of earlier ones."""
+    found = without_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group and fingerprint (16 hexadecimal digits) of every document."""
     shown = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
