@@ -36,10 +36,10 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             ids = [cache.encode(text.as_py()) + end for text in batch.column(1)]
-            seen = np.zeros(size, "<i8")
+            seen = np.zeros(size, "<i4")
             for one in ids:
-                held = np.zeros(size, bool)
-                held[np.frombuffer(one, "<u4")] = True
+                held = np.zeros(size, "<i4")
+                held[np.frombuffer(one, "<u4")] = 1
                 seen += held
             counts = pa.array([seen.tobytes()] + [None] * (len(ids) - 1), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), counts], ["doc_id", "ids", "frequencies"])
@@ -54,7 +54,7 @@ def term_weights(rows: DataFrame) -> np.ndarray:
     """
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(x.as_py(), "<i8") for batch in batches for x in batch.column(0))
+        total = sum(np.frombuffer(x.as_py(), "<i4").astype(np.int64) for batch in batches for x in batch.column(0))
         if not np.isscalar(total):
             terms = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(total[terms])], ["term", "n"])
@@ -74,12 +74,13 @@ class Index:
     def __init__(self, texts: list[np.ndarray], idf: np.ndarray, query_terms: int):
         self.n, vocabulary = len(texts), len(idf)
         lengths = np.array([len(t) for t in texts])
-        keys = np.concatenate(texts).astype(np.int64) + np.repeat(np.arange(self.n), lengths) * vocabulary
+        whole = np.uint32 if self.n * vocabulary < 1 << 32 else np.uint64  # the narrower kind sorts faster
+        keys = np.concatenate(texts).astype(whole) + np.repeat(np.arange(self.n, dtype=whole) * whole(vocabulary), lengths)
         keys, often = np.unique(keys, return_counts=True)
-        doc, term = np.divmod(keys, vocabulary)
+        doc, term = (x.astype(np.int64) for x in np.divmod(keys, whole(vocabulary)))
         norm = K1 * (1 - B + B * lengths / lengths.mean())
         weight = (idf[term] * often * (K1 + 1) / (often + norm[doc])).astype(np.float32)
-        order = np.argsort(term, kind="stable")
+        order = np.argsort(term.astype(np.uint16) if vocabulary <= 1 << 16 else term, kind="stable")
         self.doc, self.weight = doc[order], weight[order]
         self.starts = np.searchsorted(term[order], np.arange(vocabulary + 1))
         self.queries = []
