@@ -9,19 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelspark.llm.packing import packed
-from panelspark.llm.queries import LEAKED, TOXIC, held_out
+from panelspark.llm.queries import LEAKED, TOXIC, toxicity_model
 from panelspark.llm.secrets import SecretForest, example_findings, redacted, secrets
 from panelspark.llm.shared import stored
 from panelspark.llm.simhash import without_near_duplicates
 from panelspark.llm.tiling import benchmark_blocks, leaks
 from panelspark.llm.tokens import tokenizer_path
-from panelspark.llm.toxicity import fit_toxicity, toxicity
+from panelspark.llm.toxicity import toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the limit.  Held-out labels are not learned from."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out()).select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(toxicity(F.col("text"), model)["score"] < TOXIC)
 
 

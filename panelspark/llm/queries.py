@@ -32,16 +32,22 @@ def held_out(doc_id="doc_id"):
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
-    """The toxicity model learned from the labelled documents that are not held out."""
-    labels = _table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    return fit_toxicity(_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+def toxicity_model(docs: DataFrame, labels: DataFrame, max_documents: int = 8000) -> ToxicityModel:
+    """The toxicity model learned from labelled documents that are not held out.
+
+    At most ``max_documents`` labels are used, those with the least hash of their id, so that they
+    can be sent to the documents instead of shuffling all texts.
+    """
+    labels = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_documents)
+    return fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"), max_documents)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, with the sentences that offend."""
-    found = toxicity(F.col("text"), toxicity_model(spark, folder)).alias("found")
-    return _table(spark, folder, "documents").select("doc_id", held_out().alias("held_out"), found).select(
+    docs = _table(spark, folder, "documents")
+    found = toxicity(F.col("text"), toxicity_model(docs, _table(spark, folder, "labels"))).alias("found")
+    return docs.select("doc_id", held_out().alias("held_out"), found).select(
         "doc_id", "held_out", "found.score", (F.col("found.score") >= TOXIC).cast("int").alias("predicted"), "found.sentences")
 
 

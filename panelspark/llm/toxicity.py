@@ -71,7 +71,8 @@ def fit_toxicity(labelled: DataFrame, max_documents: int = 8000, min_evidence: f
     rows (0 if there are no rows).
     """
     rows = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    rows = rows.withColumn("at", F.xxhash64("text")).orderBy("at", "toxic").limit(max_documents).persist()
+    rows = rows.withColumn("at", F.xxhash64("text")).orderBy("at", "toxic").limit(max_documents)
+    rows = rows.repartition("at").persist()  # a limit leaves them in one partition
     totals = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     clean, toxic = totals.get(0, 0), totals.get(1, 0)
     if not clean or not toxic:
