@@ -44,7 +44,7 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> dic
     low, size = F.lower(value), F.length(value)
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
     pairs, words = LETTER_PAIRS.replace(" ", "|"), DICTIONARY.replace(" ", "|")
-    near = lambda listed: F.regexp_count(F.lower(F.concat(before, F.lit(" "), after)), F.lit(rf"(?<![a-z])({listed})(?![a-z])"))
+    near = lambda text, listed: F.regexp_count(F.lower(text), F.lit(rf"(?<![a-z])({listed})(?![a-z])"))
     return {
         "length": size,
         "kind_changes": (F.length(kinds) - 1) / size,
@@ -55,8 +55,8 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> dic
         "slashes": F.regexp_count(value, F.lit("/")),
         "test_path": F.coalesce(path, F.lit("")).rlike(TEST_PATH).cast("int"),
         "assigned": before.rlike("[=:]\\s*[\"'`]?$").cast("int"),
-        "credential_words": near(CREDENTIAL_WORDS),
-        "harmless_words": near(HARMLESS_WORDS),
+        "credential_words": near(F.concat(before, F.lit(" "), after), CREDENTIAL_WORDS),
+        "harmless_words": near(before, HARMLESS_WORDS),
     }
 
 
