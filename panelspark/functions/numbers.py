@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 from panelspark.functions.periods import WHITE_SPACE_CLASS
 
 # Optional sign, digits with optional fraction or a fraction alone, optional exponent.
-PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Whole-number year header text: digits only.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def strip_outer_space(text: Column) -> Column:
     """Remove leading and trailing white space (ASCII white space and no-break space)."""
-    return F.regexp_replace(text, "^" + WHITE_SPACE_CLASS + "+|" + WHITE_SPACE_CLASS + "+$", "")
+    return F.regexp_replace(text, "^" + WHITE_SPACE_CLASS + "+|" + WHITE_SPACE_CLASS + r"+\z", "")
 
 
 def _plain_number(text: Column) -> Column:

@@ -40,6 +40,8 @@ def _position_map(positions: Sequence[Position], key_names: Sequence[str]) -> Co
         fields = [F.lit(v).alias(k) for k, v in zip(key_names, p.keys)]
         fields.append(F.lit(p.metric).alias("metric"))
         entries += [F.lit(p.row), F.struct(*fields)]
+    if not entries:  # no entity was asked for, for example only unknown provinces
+        return F.create_map().cast(f"map<int,struct<{', '.join(f'{k}: string' for k in [*key_names, 'metric'])}>>")
     return F.create_map(*entries)
 
 
@@ -48,6 +50,8 @@ def _key_array(positions: Sequence[Position], key_names: Sequence[str]) -> Colum
     for p in positions:
         if p.keys not in seen:
             seen.append(p.keys)
+    if not seen:
+        return F.array().cast(f"array<struct<{', '.join(f'{k}: string' for k in key_names)}>>")
     return F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(key_names, keys)]) for keys in seen])
 
 
@@ -87,6 +91,9 @@ def extract_quarterly(
     metrics: Sequence[str],
     rule: str = "raw",
     keep_empty: bool = True,
+    header_row: int = L.QUARTER_HEADER_ROW,
+    first_col: int = L.FIRST_QUARTER_COL,
+    last_col: int = L.LAST_QUARTER_COL,
 ) -> DataFrame:
     """Panel of one survey sheet: (source, *key_names, date, *metrics).
 
@@ -100,10 +107,13 @@ def extract_quarterly(
 
     ``keep_empty`` gives one row per source, entity and quarter column even when its cells are
     missing (values null).  Otherwise a row needs a usable value of its single metric.
+
+    Quarter labels are looked for in ``header_row`` from ``first_col`` to ``last_col``.  Raise
+    ``last_col`` when newer workbooks have more quarters than the default covers.
     """
     rows = sorted({p.row for p in positions})
     value = NUMBER_RULES[rule](F.col("number"), F.col("text"))
-    is_header = F.col("row") == L.QUARTER_HEADER_ROW
+    is_header = F.col("row") == header_row
     markers = F.transform(
         _key_array(positions, key_names) if key_names else F.array(F.struct(F.lit(None).alias("_none"))),
         lambda k: F.struct(
@@ -119,8 +129,8 @@ def extract_quarterly(
     tagged = (
         cells.filter(
             (F.col("sheet") == sheet)
-            & F.col("row").isin([L.QUARTER_HEADER_ROW, *rows])
-            & F.col("col").between(L.FIRST_QUARTER_COL, L.LAST_QUARTER_COL)
+            & F.col("row").isin([header_row, *rows])
+            & F.col("col").between(first_col, last_col)
         )
         .select("source", "col", F.explode(F.when(is_header, markers).otherwise(cell_row)).alias("t"))
         .select("source", "col", "t.*")

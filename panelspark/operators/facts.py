@@ -32,7 +32,7 @@ def labour_positions(provinces=None, metrics=None, include_national: bool = Fals
     return [Position(start + off, (prov,), m) for prov, start in blocks.items() for m, off in offsets.items()]
 
 
-def labour_status(cells: DataFrame, provinces=None) -> DataFrame:
+def labour_status(cells: DataFrame, provinces=None, **header: int) -> DataFrame:
     """Province labour-status panel of 'Table 2.3': (source, province, date, nine metrics).
 
     One row per source, province and quarter column even when cells are missing; a value is the
@@ -40,7 +40,7 @@ def labour_status(cells: DataFrame, provinces=None) -> DataFrame:
     restricts the blocks read, which prunes the scan for sliced reports.
     """
     return extract_quarterly(
-        cells, L.LABOUR_SHEET, ["province"], labour_positions(provinces), LABOUR_METRICS, rule="raw"
+        cells, L.LABOUR_SHEET, ["province"], labour_positions(provinces), LABOUR_METRICS, rule="raw", **header
     )
 
 
@@ -53,26 +53,26 @@ def with_rate_changes(panel: DataFrame, keys=("source", "province")) -> DataFram
     )
 
 
-def labour_status_fact(cells: DataFrame) -> DataFrame:
+def labour_status_fact(cells: DataFrame, **header: int) -> DataFrame:
     """The labour-status fact: panel, calendar columns and row-based rate changes."""
-    panel = with_calendar(labour_status(cells))
+    panel = with_calendar(labour_status(cells, **header))
     return with_rate_changes(panel).select(
         "source", "province", "date", *LABOUR_METRICS, "year", "quarter", "quarter_label",
         "unemployment_rate_qoq", "unemployment_rate_yoy",
     )
 
 
-def age_status(cells: DataFrame) -> DataFrame:
+def age_status(cells: DataFrame, **header: int) -> DataFrame:
     """Labour status of the six age groups of 'Table2.2', the 15-64 total kept as its own group."""
     positions = [
         Position(start + off, (group,), m)
         for group, start in L.AGE_BLOCK_ROWS.items()
         for m, off in L.AGE_METRIC_OFFSETS.items()
     ]
-    return extract_quarterly(cells, L.AGE_SHEET, ["age_group"], positions, AGE_METRICS, rule="raw")
+    return extract_quarterly(cells, L.AGE_SHEET, ["age_group"], positions, AGE_METRICS, rule="raw", **header)
 
 
-def industry_employment(cells: DataFrame) -> DataFrame:
+def industry_employment(cells: DataFrame, **header: int) -> DataFrame:
     """Employment (thousands) by sector and province of 'Table3.2'; text and missing cells read as null."""
     positions = [
         Position(start + 1 + i, (sector, province), "employed")
@@ -80,11 +80,11 @@ def industry_employment(cells: DataFrame) -> DataFrame:
         for i, province in enumerate(L.PROVINCES)
     ]
     return extract_quarterly(
-        cells, L.INDUSTRY_SHEET, ["sector", "province"], positions, ["employed"], rule="raw"
+        cells, L.INDUSTRY_SHEET, ["sector", "province"], positions, ["employed"], rule="raw", **header
     )
 
 
-def youth_national(cells: DataFrame) -> DataFrame:
+def youth_national(cells: DataFrame, **header: int) -> DataFrame:
     """National youth (15-34) series: the 15-24 and 25-34 bands summed, rate as a fraction.
 
     Each count is the sum of the two bands, nulls ignored and 0 when both are null; the rate is
@@ -96,7 +96,7 @@ def youth_national(cells: DataFrame) -> DataFrame:
         for m in L.YOUTH_METRICS:
             positions.append(Position(start + L.AGE_METRIC_OFFSETS[m], (), f"{m}_{i}"))
     band_metrics = [p.metric for p in positions]
-    wide = extract_quarterly(cells, L.AGE_SHEET, [], positions, band_metrics, rule="raw")
+    wide = extract_quarterly(cells, L.AGE_SHEET, [], positions, band_metrics, rule="raw", **header)
     sums = [
         sum(F.coalesce(F.col(f"{m}_{i}"), F.lit(0.0)) for i in range(len(L.YOUTH_BANDS))).alias(m)
         for m in L.YOUTH_METRICS
@@ -109,31 +109,31 @@ def youth_national(cells: DataFrame) -> DataFrame:
     )
 
 
-def gender_unemployment(cells: DataFrame) -> DataFrame:
+def gender_unemployment(cells: DataFrame, **header: int) -> DataFrame:
     """Unemployment rate (percent) of women and men of 'Table 2'; unusable cells give no row."""
     positions = [Position(row, (gender,), "unemployment_rate") for gender, row in L.GENDER_ROWS.items()]
     panel = extract_quarterly(
-        cells, L.GENDER_SHEET, ["gender"], positions, ["unemployment_rate"], rule="cleaned", keep_empty=False
+        cells, L.GENDER_SHEET, ["gender"], positions, ["unemployment_rate"], rule="cleaned", keep_empty=False, **header
     )
     return with_calendar(panel).select(
         "source", "date", "gender", "unemployment_rate", "year", "quarter", "quarter_label"
     )
 
 
-def neet_by_province(cells: DataFrame) -> DataFrame:
+def neet_by_province(cells: DataFrame, **header: int) -> DataFrame:
     """Youth not in employment, education or training (thousands) per province of 'Table7c'."""
     positions = [
         Position(row, (province,), "neet_thousands") for province, row in L.province_rows(L.NEET_FIRST_ROW).items()
     ]
     panel = extract_quarterly(
-        cells, L.NEET_SHEET, ["province"], positions, ["neet_thousands"], rule="cleaned", keep_empty=False
+        cells, L.NEET_SHEET, ["province"], positions, ["neet_thousands"], rule="cleaned", keep_empty=False, **header
     )
     return with_calendar(panel).select(
         "source", "province", "date", "year", "quarter", "quarter_label", "neet_thousands"
     )
 
 
-def sector_totals(cells: DataFrame) -> DataFrame:
+def sector_totals(cells: DataFrame, **header: int) -> DataFrame:
     """National employment by sector of 'Table3.1' under the strict rule: (source, sector, date, value)."""
     positions = [
         Position(L.SECTOR_TOTALS_FIRST_ROW + i, (sector,), "employed_thousands")
@@ -141,7 +141,7 @@ def sector_totals(cells: DataFrame) -> DataFrame:
     ]
     return extract_quarterly(
         cells, L.SECTOR_TOTALS_SHEET, ["sector"], positions, ["employed_thousands"],
-        rule="strict", keep_empty=False,
+        rule="strict", keep_empty=False, **header
     )
 
 
@@ -183,9 +183,9 @@ def with_sector_metrics(totals: DataFrame) -> DataFrame:
     )
 
 
-def national_sector_totals(cells: DataFrame) -> DataFrame:
+def national_sector_totals(cells: DataFrame, **header: int) -> DataFrame:
     """The national sector fact: employment, growth, share and latest-quarter rank per sector."""
-    return with_sector_metrics(sector_totals(cells))
+    return with_sector_metrics(sector_totals(cells, **header))
 
 
 def gdp_year_header(cells: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from panelspark.operators import layouts as L
 from panelspark.operators.quality import READ_SHEETS, _survey_read_rows
 from panelspark.sources import tables as T
 from panelspark.sources.boundaries import boundary_name_check
-from panelspark.sources.sinks import FACT_SCHEMAS, export_fact, write_csv
+from panelspark.sources.sinks import FACT_SCHEMAS, export_fact, read_fact, write_csv
 from panelspark.plans.facts import fact_dir
 
 log = logging.getLogger(__name__)
@@ -76,7 +76,7 @@ def fact_tables_build(spark: SparkSession, tables_dir: str, out_dir: str | None
     Returns one row per fact table: (table_name, row_count) of the rows written.
     """
     out = fact_dir(spark, tables_dir, out_dir)
-    work = T.work_dir(spark, tables_dir, "build")
+    work = T.run_dir(spark, tables_dir, "build")
     cells = stage_cells(spark, T.sheet_cells(spark, tables_dir), work)
     facts = build_facts(spark, cells, T.workbook_files(spark, tables_dir), out)
     mismatches_path = f"{out}/boundary_name_mismatches"
@@ -91,8 +91,10 @@ def fact_tables_build(spark: SparkSession, tables_dir: str, out_dir: str | None
 def fact_csv_reload(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The exported labour-status CSV folder read back with its declared schema.
 
-    The folder is (re)written from the cells first, as the whole job writes it.
+    ``out_dir`` is the folder that the whole job wrote.  The fact is built first only if it is not
+    there.
     """
     out = fact_dir(spark, tables_dir, out_dir)
-    export_fact(spark, FA.labour_status_fact(T.sheet_cells(spark, tables_dir)), out, "fact_labour_status")
-    return spark.read.schema(FACT_SCHEMAS["fact_labour_status"]).option("header", True).csv(f"{out}/fact_labour_status")
+    if not T.path_exists(spark, f"{out}/fact_labour_status/_SUCCESS"):
+        export_fact(spark, FA.labour_status_fact(T.sheet_cells(spark, tables_dir)), out, "fact_labour_status")
+    return read_fact(spark, out, "fact_labour_status")

@@ -18,7 +18,7 @@ def cell_number_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def layout_cell_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine of unusable read positions, written as a table and returned as written."""
-    out = out_dir or T.work_dir(spark, tables_dir, "quarantine")
+    out = out_dir or T.run_dir(spark, tables_dir, "quarantine")
     Q.quarantine(T.sheet_cells(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/layout_cell_quarantine")
     return spark.read.parquet(f"{out}/layout_cell_quarantine")
 

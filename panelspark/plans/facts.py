@@ -2,7 +2,10 @@
 the fact is a product, writes it as CSV (header row, replacing earlier output) under
 ``out_dir`` and returns the table as written.
 
-``out_dir`` defaults to a folder under the session's shared folder (``spark.checkpoint.dir``).
+``out_dir`` defaults to a new folder under the session's shared folder (``spark.checkpoint.dir``).
+
+Facts of survey sheets take ``header_row``, ``first_col`` and ``last_col``, the place of the quarter
+labels (see ``operators.extract.extract_quarterly``).
 """
 
 from __future__ import annotations
@@ -16,46 +19,47 @@ from panelspark.sources.sinks import export_fact
 
 
 def fact_dir(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
-    return out_dir or T.work_dir(spark, tables_dir, "facts")
+    """The folder the caller names, whose facts are replaced, or a new one for this run."""
+    return out_dir or T.run_dir(spark, tables_dir, "facts")
 
 
 def _cells(spark, tables_dir):
     return T.sheet_cells(spark, tables_dir)
 
 
-def labour_status_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def labour_status_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **header: int) -> DataFrame:
     """Province labour-status panel with calendar columns and row-based rate changes."""
-    df = FA.labour_status_fact(_cells(spark, tables_dir))
+    df = FA.labour_status_fact(_cells(spark, tables_dir), **header)
     return export_fact(spark, df, fact_dir(spark, tables_dir, out_dir), "fact_labour_status")
 
 
-def age_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def age_status(spark: SparkSession, tables_dir: str, **header: int) -> DataFrame:
     """Labour status of all six age groups per quarter."""
-    return FA.age_status(_cells(spark, tables_dir))
+    return FA.age_status(_cells(spark, tables_dir), **header)
 
 
-def industry_employment_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    df = FA.industry_employment(_cells(spark, tables_dir))
+def industry_employment_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **header: int) -> DataFrame:
+    df = FA.industry_employment(_cells(spark, tables_dir), **header)
     return export_fact(spark, df, fact_dir(spark, tables_dir, out_dir), "fact_industry_employment")
 
 
-def youth_national_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    df = FA.youth_national(_cells(spark, tables_dir))
+def youth_national_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **header: int) -> DataFrame:
+    df = FA.youth_national(_cells(spark, tables_dir), **header)
     return export_fact(spark, df, fact_dir(spark, tables_dir, out_dir), "fact_youth_national")
 
 
-def gender_unemployment_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    df = FA.gender_unemployment(_cells(spark, tables_dir))
+def gender_unemployment_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **header: int) -> DataFrame:
+    df = FA.gender_unemployment(_cells(spark, tables_dir), **header)
     return export_fact(spark, df, fact_dir(spark, tables_dir, out_dir), "fact_gender_unemployment")
 
 
-def neet_by_province_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    df = FA.neet_by_province(_cells(spark, tables_dir))
+def neet_by_province_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **header: int) -> DataFrame:
+    df = FA.neet_by_province(_cells(spark, tables_dir), **header)
     return export_fact(spark, df, fact_dir(spark, tables_dir, out_dir), "fact_neet_by_province")
 
 
-def national_sector_totals_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    df = FA.national_sector_totals(_cells(spark, tables_dir))
+def national_sector_totals_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **header: int) -> DataFrame:
+    df = FA.national_sector_totals(_cells(spark, tables_dir), **header)
     return export_fact(spark, df, fact_dir(spark, tables_dir, out_dir), "fact_national_sector_totals")
 
 
@@ -88,12 +92,15 @@ def labour_gdp_annual_fact(spark: SparkSession, tables_dir: str, out_dir: str |
     return export_fact(spark, df, fact_dir(spark, tables_dir, out_dir), "fact_unemployment_gdp_annual")
 
 
-def projections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.projections(FA.labour_status(_cells(spark, tables_dir)))
+def projections(spark: SparkSession, tables_dir: str, steps: int = FC.STEPS) -> DataFrame:
+    """Projections ``steps`` quarters ahead (not written)."""
+    return FC.projections(FA.labour_status(_cells(spark, tables_dir)), steps=steps)
 
 
-def projections_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return export_fact(spark, projections(spark, tables_dir), fact_dir(spark, tables_dir, out_dir), "fact_projections")
+def projections_fact(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, steps: int = FC.STEPS
+) -> DataFrame:
+    return export_fact(spark, projections(spark, tables_dir, steps), fact_dir(spark, tables_dir, out_dir), "fact_projections")
 
 
 def trend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,6 +121,6 @@ def series_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def industry_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend of every sector-by-province employment series."""
-    industry = FA.industry_employment(_cells(spark, tables_dir))
+    industry = FA.industry_employment(_cells(spark, tables_dir), **header)
     fit = FC.fit_trends(industry, ["source", "sector", "province"], "employed")
     return fit.select("source", "sector", "province", *FC.FIT_COLUMNS)

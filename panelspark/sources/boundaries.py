@@ -22,18 +22,13 @@ def canonical_name(name):
 def read_geojson(spark: SparkSession, path: str, area_code: str | None = None) -> DataFrame:
     """Read GeoJSON documents (one per file) into the boundary table layout.
 
-    Geometry objects are kept as their JSON text, so no coordinate is parsed.
+    The declared schema keeps geometry objects as their JSON text, so no coordinate is parsed and
+    polygons and multipolygons can lie side by side.
     """
-    raw = spark.read.option("multiLine", True).json(path)
-    feats = F.transform(
-        F.col("features"),
-        lambda f: F.struct(
-            f["properties"].alias("properties"), F.to_json(f["geometry"]).alias("geometry")
-        ),
-    )
+    raw = spark.read.schema(BOUNDARY_SCHEMA).option("multiLine", True).json(path)
     return raw.select(
         F.input_file_name().alias("source"), F.lit(area_code).cast("string").alias("area_code"),
-        feats.alias("features"),
+        "features",
     )
 
 

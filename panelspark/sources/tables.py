@@ -10,6 +10,7 @@ Input tables are Parquet datasets named ``<tables_dir>/<name>.parquet``:
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,3 +63,16 @@ def work_dir(spark: SparkSession, tables_dir: str, purpose: str) -> str:
     """A folder under the shared folder for one job on one set of input tables."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/panelspark/{purpose}/{digest}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any file system that Spark reads."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
+def run_dir(spark: SparkSession, tables_dir: str, purpose: str) -> str:
+    """A new folder under :func:`work_dir`, so that a later run leaves this run's output readable."""
+    return f"{work_dir(spark, tables_dir, purpose)}/{uuid.uuid4().hex}"

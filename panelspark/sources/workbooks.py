@@ -84,13 +84,16 @@ def decode_workbook(content: bytes, source: str, sheets: set[str] | None = None)
             if sheets is not None and sheet not in sheets:
                 continue
             with z.open(part) as f:
-                for _, elem in ET.iterparse(f, events=("end",)):
+                row = col = 0  # a row or cell without a position follows the one before it
+                for event, elem in ET.iterparse(f, events=("start", "end")):
+                    if event == "start":
+                        if elem.tag == f"{MAIN}row":
+                            row, col = int(elem.get("r") or row + 1), 0
+                        continue
                     if elem.tag != f"{MAIN}c":
                         continue
                     m = _REF.fullmatch(elem.get("r") or "")
-                    if m is None:
-                        elem.clear()
-                        continue
+                    col = _column_number(m.group(1)) if m else col + 1
                     kind = elem.get("t", "n")
                     v = elem.find(f"{MAIN}v")
                     value = v.text if v is not None else None
@@ -109,7 +112,7 @@ def decode_workbook(content: bytes, source: str, sheets: set[str] | None = None)
                     elem.clear()
                     if text is None and number is None:
                         continue
-                    yield (source, sheet, int(m.group(2)), _column_number(m.group(1)), text, number)
+                    yield (source, sheet, row, col, text, number)
 
 
 def decode_workbooks(spark: SparkSession, folder: str, sheets: list[str] | None = None) -> DataFrame:
