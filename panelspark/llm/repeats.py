@@ -26,7 +26,8 @@ from panelspark.llm.shared import stored
 GRAM = 16  # bytes that a hash covers
 MIX = np.uint64(0x9E3779B97F4A7C15)
 PORTION = 2_000_000  # bytes of text that are hashed at once
-SHARD = 2_000_000  # bytes of a shard's BWT
+SHARD = 500_000  # bytes of a shard's BWT
+MERGED = 2_000_000  # bytes merged at once, unless one key has more; small enough for processor caches
 
 
 def window_keys(text: np.ndarray, width: int) -> np.ndarray:
@@ -176,8 +177,13 @@ def _repeated(parts: list[list[np.ndarray]], width: int) -> tuple[np.ndarray, ..
     np.minimum.at(least, kind, ids)
     length = np.array([len(p) for p in number])
     joined = np.frombuffer(b"\xff".join(number) + b"\xff", np.uint8) + np.uint8(1)  # UTF-8 has no byte 255
-    first = first_owner(joined, np.repeat(least, length + 1), width)
-    at = np.cumsum(length + 1) - length - 1
+    owner, end = np.repeat(least, length + 1), np.cumsum(length + 1)
+    at = end - length - 1
+    # pieces are numbered in the order of their keys, so they can be merged a few keys at a time
+    new = np.flatnonzero(np.diff(key[live][np.unique(kind, return_index=True)[1]].astype(np.int64), prepend=-1) != 0)
+    begins = at[new]
+    begins = begins[np.diff(begins // MERGED, prepend=-1) != 0]
+    first = np.concatenate([first_owner(joined[a:b], owner[a:b], width) for a, b in zip(begins, [*begins[1:], len(joined)])])
     windows = size - width + 1
     piece = np.repeat(np.arange(len(live)), windows)
     place = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
