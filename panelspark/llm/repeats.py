@@ -4,10 +4,12 @@ A passage of ``width`` bytes is kept in the document with the least id and remov
 steps find it:
 
 1. Texts are cut into overlapping pieces so that equal windows of ``width`` bytes get the same key,
-   the least hash inside the window.  Keys deal the pieces to buckets of bounded size.
+   the least hash inside the window.  Keys deal the pieces to buckets of bounded size.  Of equal
+   pieces that a task meets, only the one with the least document is sent on; the others are
+   repeated from end to end.  So a passage in very many documents reaches its bucket once a task.
 2. In a bucket, equal pieces become one.  The pieces of keys that several documents share go into
    shards, each with its own BWT.  The BWTs are merged by refining their interleaving: each
-   round orders it by two more of the suffixes' first bytes, and the borders between blocks tell the
+   round orders it by a few more of the suffixes' first bytes, and the borders between blocks tell the
    common prefixes.  At ``width`` bytes a block is one repeated interval.
 3. Each document gets its repeated windows back and loses the bytes they cover.
 """
@@ -26,8 +28,9 @@ from panelspark.llm.shared import stored
 GRAM = 16  # bytes that a hash covers
 MIX = np.uint64(0x9E3779B97F4A7C15)
 PORTION = 2_000_000  # bytes of text that are hashed at once
-SHARD = 500_000  # bytes of a shard's BWT
-MERGED = 2_000_000  # bytes merged at once, unless one key has more; small enough for processor caches
+REMEMBERED = 100_000  # repeated pieces that a task remembers from one portion to the next
+SHARD = 125_000  # bytes of a shard's BWT
+MERGED = 500_000  # bytes merged at once, unless one key has more; small enough for processor caches
 
 
 def window_keys(text: np.ndarray, width: int) -> np.ndarray:
@@ -42,43 +45,49 @@ def window_keys(text: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(least[:len(least) - wanted + span], least[wanted - span:]) if wanted > span else least
 
 
-def _joined(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The stretches of ``text`` at ``starts``, one after another."""
-    begins = np.cumsum(sizes) - sizes
-    return text[np.arange(sizes.sum()) + np.repeat(starts - begins, sizes)]
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``sizes`` of them, one range after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 def _shard(text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of ``text`` in the order of their first ``width`` bytes, and their BWT.
 
-    The BWT holds the two bytes before each suffix as one letter, so a round of merging adds two
-    bytes to the order.
+    The BWT holds the eight bytes before each suffix as one number, the nearest byte lowest.
     """
     padded = np.r_[text, np.zeros(width + 8, np.uint8)]
     rank = np.unique(np.ndarray(len(text) + width, ">u8", padded, strides=(1,)).astype("<u8"), return_inverse=True)[1]
     known = 8
     while known < width:
         step = min(known, width - known)
-        rank = np.unique(rank * (rank.max() + 1) + np.r_[rank[step:], np.zeros(step, np.int64)], return_inverse=True)[1]
+        rank = rank * (rank.max() + 1) + np.r_[rank[step:], np.zeros(step, np.int64)]
         known += step
-    order = np.argsort(rank[:len(text)], kind="stable")
-    return order, text[order - 2].astype(np.uint16) * np.uint16(256) + text[order - 1]
+        if known < width:
+            rank = np.unique(rank, return_inverse=True)[1]
+    order = np.argsort(rank[:len(text)])
+    before = np.ndarray(len(text), ">u8", np.r_[np.resize(text[::-1], 8)[::-1], text], strides=(1,))
+    return order, before[order].astype("<u8")
 
 
 def merged_blocks(bwts: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge BWTs of :func:`_shard` by refining their interleaving, ``width / 2`` rounds.
+    """Merge BWTs of :func:`_shard` by refining their interleaving, eight bytes a round.
 
     Returns for each place in the merged order the shard it comes from and the number of its block;
     suffixes share a block if their first ``width`` bytes are equal.
     """
     kind = np.uint8 if len(bwts) <= 256 else np.uint16
     shard = np.repeat(np.arange(len(bwts), dtype=kind), [len(b) for b in bwts])
-    letters, block = np.concatenate(bwts), np.zeros(len(shard), np.int32)
-    for _ in range(width // 2):
+    bwt, block, place = np.concatenate(bwts), np.zeros(len(shard), np.int32), np.arange(len(shard), dtype=np.uint64)
+    letters = np.unique(bwt, return_inverse=True)[1].astype(np.uint64) << np.uint64(32)
+    for done in range(0, width, 8):
+        if width - done < 8:
+            letters = bwt & np.uint64(256 ** (width - done) - 1)
+            letters = (letters if width - done <= 4 else np.unique(letters, return_inverse=True)[1].astype(np.uint64)) << np.uint64(32)
         before = np.empty_like(letters)  # the bytes before each suffix, in the merged order
         before[np.argsort(shard, kind="stable")] = letters
-        order = np.argsort(before, kind="stable")
-        before, block, shard = before[order], block[order], shard[order]
+        before = np.sort(before | place)
+        order = (before & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        before, block, shard = before >> np.uint64(32), block[order], shard[order]
         block = np.cumsum(np.r_[False, (before[1:] != before[:-1]) | (block[1:] != block[:-1])], dtype=np.int32)
     return shard, block
 
@@ -102,10 +111,14 @@ def first_owner(text: np.ndarray, owner: np.ndarray, width: int, shard_bytes: in
 
 
 def _pieces(docs: DataFrame, width: int, buckets: int) -> DataFrame:
-    """Packed pieces by bucket: for each piece its key, document, start and bytes."""
+    """Packed pieces by bucket: for each piece its key, document, start and bytes.
+
+    Rows with 0 ``docs`` hold runs that are already known to be repeated: document, row, start, end.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=1)
+        packer = zstandard.ZstdCompressor(level=3)
+        least: dict[bytes, int] = {}  # repeated pieces with the least document seen in this task
 
         def packed(texts: list[bytes], ids: list[int], rows: list[int]) -> pa.RecordBatch:
             text = np.frombuffer(b"".join(texts), np.uint8)
@@ -118,16 +131,36 @@ def _pieces(docs: DataFrame, width: int, buckets: int) -> DataFrame:
             start = np.flatnonzero(new)
             stop = np.flatnonzero(np.r_[new[1:] | ~inside[1:], True] & inside) + width
             mixed = (key[start] * MIX) >> np.uint64(20)
+            id_ = np.array(ids, "<i8")[doc[start]]
+            order = np.argsort(mixed)
+            same = mixed[order[1:]] == mixed[order[:-1]]
+            often = np.sort(order[np.r_[same, False] | np.r_[False, same]])
+            whole, own = text.tobytes(), id_[often].tolist()
+            equal = [whole[a:b] for a, b in zip(start[often].tolist(), stop[often].tolist())]
+            if len(least) > REMEMBERED:
+                least.clear()
+            for piece, i in zip(equal, own):
+                if least.setdefault(piece, i) > i:
+                    least[piece] = i
+            known = np.zeros(len(start), bool)
+            known[often] = [least[piece] < i for piece, i in zip(equal, own)]
+            out = []
+            if known.any():
+                a, b = start[known], stop[known]
+                new = np.r_[True, (doc[a[1:]] != doc[a[:-1]]) | (a[1:] > b[:-1])]
+                a, b, of = a[new], b[np.r_[new[1:], True]], doc[a[new]]
+                fields = [np.array(ids, "<i8")[of], np.array(rows, "<i8")[of], a - begins[of], b - begins[of]]
+                out.append((rows[0] % buckets, 0, len(a), packer.compress(np.stack(fields).tobytes())))
+                start, stop, mixed = start[~known], stop[~known], mixed[~known]
             bucket = (mixed % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            out = []
             for b in np.flatnonzero(np.diff(edges)):
                 own = order[edges[b]:edges[b + 1]]
                 of, length = doc[start[own]], stop[own] - start[own]
                 docs_, of = np.unique(of, return_inverse=True)
                 fields = [np.array(ids, "<i8")[docs_], np.array(rows, "<i8")[docs_], of.astype("<u4"), (mixed[own] // np.uint64(buckets)).astype("<u4"),
-                          (start[own] - begins[doc[start[own]]]).astype("<i8"), length.astype("<u4"), _joined(text, start[own], length)]
+                          (start[own] - begins[doc[start[own]]]).astype("<i8"), length.astype("<u4"), text[_ranges(start[own], length)]]
                 out.append((int(b), len(docs_), len(own), packer.compress(b"".join(f.tobytes() for f in fields))))
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                                               ["bucket", "docs", "pieces", "data"])
@@ -176,22 +209,27 @@ def _repeated(parts: list[list[np.ndarray]], width: int) -> tuple[np.ndarray, ..
     least = np.full(len(number), np.iinfo(np.int64).max)
     np.minimum.at(least, kind, ids)
     length = np.array([len(p) for p in number])
-    joined = np.frombuffer(b"\xff".join(number) + b"\xff", np.uint8) + np.uint8(1)  # UTF-8 has no byte 255
-    owner, end = np.repeat(least, length + 1), np.cumsum(length + 1)
-    at = end - length - 1
     # pieces are numbered in the order of their keys, so they can be merged a few keys at a time
     new = np.flatnonzero(np.diff(key[live][np.unique(kind, return_index=True)[1]].astype(np.int64), prepend=-1) != 0)
-    begins = at[new]
-    begins = begins[np.diff(begins // MERGED, prepend=-1) != 0]
-    first = np.concatenate([first_owner(joined[a:b], owner[a:b], width) for a, b in zip(begins, [*begins[1:], len(joined)])])
-    windows = size - width + 1
-    piece = np.repeat(np.arange(len(live)), windows)
-    place = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
-    repeated = first[at[kind[piece]] + place] < ids[piece]
-    piece, place = piece[repeated], place[repeated]
-    new = np.r_[True, (piece[1:] != piece[:-1]) | (place[1:] != place[:-1] + 1)] if len(piece) else np.zeros(0, bool)
-    last = np.r_[new[1:], True] if len(piece) else new
-    return ids[piece[new]], rows[piece[new]], start[piece[new]] + place[new], start[piece[last]] + place[last] + width
+    part = (np.cumsum(length + 1) - length - 1)[new] // MERGED
+    cuts = [*new[np.diff(part, prepend=-1) != 0].tolist(), len(number)]
+    distinct, found = list(number), []
+    for i, j in zip(cuts, cuts[1:]):
+        joined = np.frombuffer(b"\xff".join(distinct[i:j]) + b"\xff", np.uint8) + np.uint8(1)  # UTF-8 has no byte 255
+        size_ = length[i:j] + 1
+        at, owner = np.cumsum(size_) - size_, np.repeat(least[i:j], size_)
+        earlier = first_owner(joined, owner, width) < owner
+        earlier[_ranges(at + size_ - width, np.full(j - i, width))] = False  # no whole window starts here
+        edge = np.flatnonzero(np.diff(earlier, prepend=False, append=False)).reshape(-1, 2)
+        piece = np.searchsorted(at, edge[:, 0], "right") - 1
+        found.append((piece + i, edge[:, 0] - at[piece], edge[:, 1] - at[piece] + width - 1))
+    # the least document of a piece loses the windows found above, every other document the whole piece
+    of, begin, end = (np.concatenate(f) for f in zip(*found))
+    runs = np.bincount(of, minlength=len(number))
+    other, own = np.flatnonzero(ids > least[kind]), np.flatnonzero(ids == least[kind])
+    run, own = _ranges((np.cumsum(runs) - runs)[kind[own]], runs[kind[own]]), np.repeat(own, runs[kind[own]])
+    who = np.r_[other, own]
+    return (ids[who], rows[who], np.r_[start[other], start[own] + begin[run]], np.r_[start[other] + size[other], start[own] + end[run]])
 
 
 def without_repeats(docs: DataFrame, width: int = 50, bucket_bytes: int = 16_000_000) -> DataFrame:
@@ -206,7 +244,7 @@ def without_repeats(docs: DataFrame, width: int = 50, bucket_bytes: int = 16_000
     id_, text = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     rows = docs.select("doc_id", id_.alias("id"), F.xxhash64("text").alias("row"), text.alias("text"))
     buckets = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // bucket_bytes + 1
-    pieces = _pieces(rows.select("id", "row", "text"), width, buckets).repartition("bucket").sortWithinPartitions("bucket")
+    pieces = _pieces(rows.select("id", "row", "text"), width, buckets).repartition(buckets, "bucket").sortWithinPartitions("bucket")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(parts: list) -> pa.RecordBatch:
@@ -214,12 +252,17 @@ def without_repeats(docs: DataFrame, width: int = 50, bucket_bytes: int = 16_000
 
         now, parts = None, []
         for batch in batches:
-            for bucket, n, m, data in zip(*(c.to_pylist() for c in batch.columns)):
+            for bucket, n, m, data in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column(3)):
+                data = data.as_py()
                 if bucket != now and parts:
                     yield found(parts)
                     parts = []
                 now = bucket
-                parts.append(_unpacked(n, m, data))
+                if n:
+                    parts.append(_unpacked(n, m, data))
+                else:
+                    known = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), "<i8").reshape(4, m)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in known], ["id", "row", "start", "end"])
         if parts:
             yield found(parts)
 
