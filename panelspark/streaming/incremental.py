@@ -92,14 +92,15 @@ def release_revision_upsert(
 ) -> DataFrame:
     """Upsert survey releases, in arrival order, into one merged panel per area.
 
-    Each batch merges its releases with the current rows of the areas they belong to and
-    replaces those areas.  The winner of a key is the release with the latest period_end, then
-    modified_at, then source, so a late older file never overwrites and re-applying a release
-    changes nothing.
+    The rows of every release are kept under its source.  Each batch replaces those of its
+    releases, then merges the areas they touch anew, so a re-delivered release loses its old values
+    and withdrawn quarters.  The winner of a key is the release with the latest period_end, then
+    modified_at, then source, so a late older file never overwrites.
     """
     root = store_dir or T.work_dir(spark, tables_dir, "merged_panel")
+    releases = KeyedStore(spark, f"{root}/releases", ["source"], MERGED_SCHEMA)
     panel = KeyedStore(spark, f"{root}/panel", ["area_code"], MERGED_SCHEMA)
-    applied = KeyedStore(spark, f"{root}/applied", ["source"])
+    applied = KeyedStore(spark, f"{root}/deliveries", ["source"])
     files = T.workbook_files(spark, tables_dir).filter(F.col("kind") == L.SURVEY_KIND)
     tagged, ids = arrival_batches(pending_deliveries(files, applied), batches)
     for n, arrival in enumerate(ids):
@@ -109,11 +110,12 @@ def release_revision_upsert(
         meta = batch_files.select("source", "area_code", "period_end", "modified_at")
         incoming = FA.labour_status(_cells_of(spark, tables_dir, batch_files)).join(meta, "source")
         areas = meta.select("area_code").distinct()
-        candidates = incoming.select(*[c.split(" ")[0] for c in MERGED_SCHEMA.split(", ")])
+        rows = incoming.select(*[c.split(" ")[0] for c in MERGED_SCHEMA.split(", ")])
+        releases.write_batch(releases.next_batch(), rows, meta.select("source"))
         existing = panel.current()
-        if existing is not None:
-            candidates = candidates.unionByName(existing.join(areas, "area_code", "left_semi"))
-        merged = upsert_reduce(candidates)
+        if existing is not None:  # a re-delivered release may have moved to another area
+            areas = areas.union(existing.join(meta, "source", "left_semi").select("area_code")).distinct()
+        merged = upsert_reduce(releases.current().join(areas, "area_code", "left_semi"))
         batch = panel.next_batch()
         panel.write_batch(batch, merged, areas)
         applied.write_batch(batch, _empty(spark, "source string"), batch_files.select(*DELIVERY))

@@ -76,6 +76,23 @@ def test_upsert_is_order_and_batch_free(spark, data_root):
     assert _same(one_batch, expected)
 
 
+def test_upsert_drops_what_a_redelivery_withdrew(spark, data_root):
+    src, store = f"{data_root}/sf0.001", f"{_scratch()}/merged"
+    I.release_revision_upsert(spark, src, store, batches=1)
+    earlier = areas.merged_panel(spark, src)
+    source, _ = earlier.groupBy("source").agg(F.countDistinct("date").alias("n")).orderBy(F.desc("n"), "source").first()
+    again = _copy_tables(spark, src, _scratch(), lambda df: df.withColumn(
+        "ingested_at", F.when(F.col("source") == source, F.expr("timestamp_ntz'2040-01-01 00:00:00'")).otherwise(F.col("ingested_at"))))
+    cells = spark.read.parquet(f"{src}/sheet_cells.parquet")
+    mine = F.col("source") == source
+    # made-up correction: the second quarter column is withdrawn, and every other number grows by a tenth
+    cells = cells.where(~mine | (F.col("col") != 3)).withColumn("number", F.when(mine, F.col("number") * 1.1).otherwise(F.col("number")))
+    cells.write.mode("overwrite").parquet(f"{again}/sheet_cells.parquet")
+    expected = areas.merged_panel(spark, again)
+    assert not _same(expected, earlier)
+    assert _same(I.release_revision_upsert(spark, again, store, batches=1), expected)
+
+
 def test_refresh_equals_build_after_stops(spark, data_root):
     tables = f"{data_root}/odd"
     out = f"{_scratch()}/facts"
