@@ -244,7 +244,7 @@ def without_repeats(docs: DataFrame, width: int = 50, bucket_bytes: int = 16_000
     id_, text = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     rows = docs.select("doc_id", id_.alias("id"), F.xxhash64("text").alias("row"), text.alias("text"))
     buckets = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // bucket_bytes + 1
-    pieces = _pieces(rows.select("id", "row", "text"), width, buckets).repartitionById(buckets, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
+    pieces = _pieces(rows.select("id", "row", "text"), width, buckets).repartition(4 * buckets, "bucket").sortWithinPartitions("bucket")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(parts: list) -> pa.RecordBatch:
