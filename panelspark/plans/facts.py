@@ -119,7 +119,7 @@ def series_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit.select("source", "province", "metric", *FC.FIT_COLUMNS)
 
 
-def industry_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def industry_trend_fit(spark: SparkSession, tables_dir: str, **header: int) -> DataFrame:
     """Trend of every sector-by-province employment series."""
     industry = FA.industry_employment(_cells(spark, tables_dir), **header)
     fit = FC.fit_trends(industry, ["source", "sector", "province"], "employed")

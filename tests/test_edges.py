@@ -41,6 +41,11 @@ def test_later_quarter_columns_count_when_the_range_is_raised(spark):
     assert dates(FA.labour_status(labour_cells(spark), last_col=75)) == ["2026-01-01", "2026-04-01"]
 
 
+def test_sector_trends_use_the_given_quarter_columns(spark, data_root):
+    points = lambda **header: facts.industry_trend_fit(spark, f"{data_root}/sf0.001", **header).agg(F.max("n")).first()[0]
+    assert points() > points(last_col=60) > 0
+
+
 def test_unknown_provinces_match_nothing(spark):
     assert FA.labour_status(labour_cells(spark), ["Atlantis"]).count() == 0
 
