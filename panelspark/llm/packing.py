@@ -1,7 +1,9 @@
 """Training sequences of related documents, packed by lexical retrieval.
 
-Documents are encoded once and written down.  Each task then builds BM25 inverted indexes over
-shards of the documents it reads.  A seed document opens a window, its best unused neighbours fill
+Documents are encoded once and written down.  A shuffle then brings documents of similar wording
+into the same shard: a tree, grown from a sample, halves the corpus again and again where weighted
+terms differ most.  Each task builds BM25 inverted indexes over its shards.  A neighbour in another
+shard isn't found; the tree makes that rarer but doesn't rule it out.  A seed document opens a window, its best unused neighbours fill
 it, and the last one is cut where the window ends; its rest is the next seed.  So windows are full,
 and only the last one of a task can be short.  That one is cut into sequences whose lengths are
 powers of two, which need no padding.  Term weights use the document frequencies of all documents.
@@ -10,6 +12,7 @@ powers of two, which need no padding.  Term weights use the document frequencies
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,8 @@ from panelspark.llm.shared import stored
 from panelspark.llm.tokens import load_tokenizer, word_cache
 
 K1, B = 1.2, 0.75
+AXES = 64  # of the space in which documents are compared before they are dealt to shards
+SAMPLE = (20_000, 200_000)  # least and most documents that the tree is grown from
 
 
 def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -68,6 +73,95 @@ def term_weights(rows: DataFrame) -> np.ndarray:
     return weights
 
 
+@lru_cache(1)
+def _axes(vocabulary: int) -> np.ndarray:
+    """A random direction for each token id; sums of them keep the angles between documents."""
+    return np.random.default_rng(0).standard_normal((vocabulary, AXES), np.float32)
+
+
+def wording(ids: pa.Array, doc_ids: pa.Array, idf: np.ndarray) -> np.ndarray:
+    """A row for each document: its weighted terms as a unit vector, and a fraction drawn by its id.
+
+    The fraction parts documents of equal wording, so that many copies don't fill one shard.
+    """
+    axes, rows = _axes(len(idf)), np.zeros((len(ids), AXES + 1), np.float32)
+    for row, one in zip(rows, ids):
+        terms = np.frombuffer(one.as_py(), "<u4")
+        row[:AXES] = idf[terms] @ axes[terms]
+    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    mixed = doc_ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    rows[:, AXES] = (mixed >> np.uint64(40)) / np.float32(1 << 24)
+    return rows
+
+
+def _side(rows: np.ndarray, axis: np.ndarray) -> np.ndarray:
+    return rows[:, :AXES] @ axis + np.float32(1e-3) * rows[:, AXES]
+
+
+def grown_tree(rows: np.ndarray, leaves: int):
+    """Nested (axis, limit, leaves below, lower part, upper part) over rows of :func:`wording`; None is a leaf."""
+    if leaves < 2 or len(rows) < 2:
+        return None
+    low = leaves // 2
+    centred = rows[:, :AXES] - rows[:, :AXES].mean(0)
+    axis = np.linalg.eigh(centred.T @ centred)[1][:, -1]
+    at = _side(rows, axis)
+    limit = np.quantile(at, low / leaves)
+    return axis, limit, low, grown_tree(rows[at <= limit], low), grown_tree(rows[at > limit], leaves - low)
+
+
+def leaf_numbers(rows: np.ndarray, tree) -> np.ndarray:
+    """The leaf of each row; leaves with near numbers hold similar documents."""
+    found, todo = np.zeros(len(rows), np.int64), [(tree, np.arange(len(rows)), 0)]
+    while todo:
+        node, own, first = todo.pop()
+        if node is None or not len(own):
+            found[own] = first
+            continue
+        axis, limit, low, lower, upper = node
+        below = _side(rows[own], axis) <= limit
+        todo += [(lower, own[below], first), (upper, own[~below], first + low)]
+    return found
+
+
+def related_together(rows: DataFrame, idf: np.ndarray, shard_tokens: int) -> DataFrame:
+    """``doc_id`` and ``ids`` of :func:`encoded`, with similar documents in the same partition.
+
+    A partition holds about ``shard_tokens`` tokens, or more where the sample is too small to
+    tell so many apart.
+    """
+    spark, documents = rows.sparkSession, rows.count()
+    wanted = min(max(documents // 200, SAMPLE[0]), SAMPLE[1])
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [row.tobytes() for row in wording(batch.column(1), batch.column(0), idf)]
+            sizes = [len(x.as_py()) // 4 for x in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(sizes, pa.int64())], ["row", "tokens"])
+
+    some = rows.select("doc_id", "ids")
+    some = some if documents <= wanted else some.sample(wanted / documents, 7)
+    some = some.mapInArrow(sampled, "row binary, tokens long").collect()
+    if not some:
+        return rows.select("doc_id", "ids")
+    tokens = sum(r["tokens"] for r in some) / len(some) * documents
+    leaves = max(1, min(round(tokens / shard_tokens), len(some) // 8))
+    tree = grown_tree(np.frombuffer(b"".join(r["row"] for r in some), np.float32).reshape(len(some), -1), leaves)
+    # Numbers that Spark's hash deals to one partition each.
+    dealt = spark.range(32 * leaves).groupBy(F.pmod(F.hash("id"), F.lit(leaves)).alias("to")).agg(F.min("id").alias("id")).collect()
+    keys = np.arange(leaves)
+    for r in dealt:
+        keys[r["to"]] = r["id"]
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaf = leaf_numbers(wording(batch.column(1), batch.column(0), idf), tree)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys[leaf])], ["doc_id", "ids", "place"])
+
+    found = rows.select("doc_id", "ids").mapInArrow(placed, "doc_id long, ids binary, place long")
+    return found.repartition(leaves, "place").sortWithinPartitions("place", "doc_id").select("doc_id", "ids")
+
+
 class Index:
     """A BM25 inverted index over the token ids of a few thousand documents."""
 
@@ -151,7 +245,8 @@ def packed(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2,
     little-endian uint32), ``doc_tokens``, ``sequence_id``, ``offset`` (of the piece in its
     sequence).  Every text is followed by ``end_id``; null and empty texts consist of it alone.
     Every token lies in exactly one piece.  ``tokenizer`` is the path of a tokenizer file that drops
-    white space.  ``shard_tokens`` bounds an index; ``query_terms`` is the number of a seed's
+    white space.  ``shard_tokens`` bounds an index, and with it the documents
+    among which a seed finds neighbours; ``query_terms`` is the number of a seed's
     heaviest terms that look for neighbours.  Repeated documents are packed as often as they occur.
     """
     rows = stored(encoded(docs, tokenizer, end_id), "tokens")
@@ -202,5 +297,5 @@ def packed(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2,
         if shard:
             yield written(True)
 
-    return rows.select("doc_id", "ids").mapInArrow(
+    return related_together(rows, idf, shard_tokens).mapInArrow(
         pack, "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -3,12 +3,13 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from panelspark.llm.chat import escaped, formatted_chats, loss_texts, overlapping, parsed, unescaped
-from panelspark.llm.packing import fill_windows, packed, powers_of_two
+from panelspark.llm.packing import fill_windows, grown_tree, leaf_numbers, packed, powers_of_two, wording
 from panelspark.llm.tokens import tokenizer_path
 from panelspark.llm.topk import fixed_point, top_k
 
@@ -82,6 +83,26 @@ def test_packing_keeps_every_token_once(spark):
     assert packed(table.limit(0), path).count() == 0
 
 
+def test_related_documents_meet_from_anywhere_in_the_input(spark):
+    """Forty made-up subjects take turns, so that a run of forty documents holds each only once."""
+    draw = np.random.default_rng(3)
+    subjects = [["".join(draw.choice(list("abcdefghijklmnop"), 6)) for _ in range(12)] for _ in range(40)]
+    rows = [(i, " ".join(draw.permutation(subjects[i % 40]))) for i in range(320)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    pieces = packed(table, tokenizer_path("word_bpe_49k.json"), window=128, shard_tokens=1500).collect()
+    held = {}
+    for r in sorted(pieces, key=lambda r: (r["sequence_id"], r["offset"])):
+        held.setdefault(r["sequence_id"], []).append(r["doc_id"] % 40)
+    pairs = [a == b for own in held.values() for a, b in zip(own, own[1:])]
+    assert np.mean(pairs) > 0.5
+
+
+def test_many_copies_are_spread_over_the_shards():
+    ids = pa.array([np.arange(9, dtype="<u4").tobytes()] * 4000, pa.binary())
+    rows = wording(ids, pa.array(range(4000)), np.ones(9, np.float32))
+    assert np.bincount(leaf_numbers(rows, grown_tree(rows[::4], 8)), minlength=8).max() < 800
+
+
 def test_pipeline(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
