@@ -12,8 +12,24 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-# A candidate: 16 or more letters, digits and base64 signs that no other such character adjoins.
-CANDIDATE = r"(?<![\p{L}\p{N}_+/-])[A-Za-z0-9_+/-]{16,}+(?![\p{L}\p{N}])"
+# Letters and digits that would continue a run; those of scripts without spaces, or with attached particles, don't.
+WORD_SIGN = r"[\p{L}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}ー]]"
+# A run of 16 or more letters, digits and base64 signs counts anywhere.
+RUN = r"[A-Za-z0-9_+/-]{16,}+"
+# After a name that ends in a credential word and an assignment, any value of four or more signs counts.
+ASSIGNMENT = (
+    r"(?<![A-Za-z0-9_./+-])[A-Za-z0-9_./+-]*?(?i:passw(?:or)?d|passphrase|pass|pwd|secret|token|key|auth|authorization|credentials?|login)"
+    r"(?:[0-9_-][A-Za-z0-9_-]*+)?[\"'`\]]{0,2}\s{0,5}(?::=|=>|[=:])\s{0,5}(?:(?i:bearer|basic)\s{1,5})?[\"'`]?")
+VALUE = (
+    r"(?<=\")[^\"\s]{4,}+(?=\")|(?<=')[^'\s]{4,}+(?=')|(?<=`)[^`\s]{4,}+(?=`)"
+    rf"|{RUN}(?=[\p{{Punct}}]*+(?:[^!-~]|$))"
+    r"|(?:(?![&,;]\w+[=:])[!-~&&[^\"'`<>]]){3,}(?<![&,;])(?![&,;]\w+[=:])[!-~&&[^\"'`<>.,;:)\]}]]")
+# In an address, what stands between the user's name and the host.
+ADDRESS, PASSWORD = r"://[^\s/:@\"'<>]*+:", r"[^\s/@\"'<>]++(?=@)"
+
+# The text up to a candidate, and the candidate as the group that took part.
+PLACE = rf"(?:{ASSIGNMENT}(?=(?<given>{VALUE}))|{ADDRESS}(?=(?<inner>{PASSWORD}))|(?<![_+/-])(?<!{WORD_SIGN})(?=(?<run>{RUN})(?!{WORD_SIGN})))"
+SPLIT = rf"(?s)\G(.*?{PLACE})(\k<given>|\k<inner>|\k<run>)"  # \G: one search to the end, not one from each character
 
 # The most frequent letter pairs of European languages; random strings hold few of them.
 LETTER_PAIRS = (
@@ -52,19 +68,22 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> dic
         "common_pairs": F.regexp_count(low, F.lit(f"(?=({pairs}))")) / size,
         "distinct": F.size(F.array_distinct(F.split(value, ""))) / F.least(size, F.lit(40)),
         "dictionary": 1 - F.length(F.regexp_replace(low, words, "")) / size,
+        "signs": F.regexp_count(value, F.lit("[^\\p{L}\\p{N}_/+-]")) / size,
+        "placeholder": value.rlike(r"^[$%<{(\[]|[({\[]|^[*.xX#?-]+$").cast("int"),
         "slashes": F.regexp_count(value, F.lit("/")),
         "test_path": F.coalesce(path, F.lit("")).rlike(TEST_PATH).cast("int"),
         "assigned": before.rlike("[=:]\\s*[\"'`]?$").cast("int"),
-        "credential_words": near(F.concat(before, F.lit(" "), after), CREDENTIAL_WORDS),
+        # A password's place in an address says as much as a credential word.
+        "credential_words": near(F.concat(before, F.lit(" "), after), CREDENTIAL_WORDS) + before.rlike("://[^\\s/:@]*:$").cast("int"),
         "harmless_words": near(before, HARMLESS_WORDS),
     }
 
 
-def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
+def example_findings(spark: SparkSession, rows: int = 12000) -> DataFrame:
     """Made-up labelled findings: ``value``, ``before``, ``after``, ``path``, ``secret`` (1 or 0).
 
     No value is a real credential: all come from hashes of row numbers.  Half are secrets (access
-    keys, tokens, passwords), half are what scanners confuse with them: commit and file hashes,
+    keys, tokens, passwords, also short ones), half are what scanners confuse with them: commit and file hashes,
     card numbers, long words, identifiers, paths and placeholders.
     """
     draw = lambda salt, n: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
@@ -78,6 +97,12 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     prose = F.concat(made_of(pairs, 2 + draw("p", 3), ""), F.lit(" "), pick("q", "the|of|with|and|from|is"), F.lit(" "))
     named = F.concat(pick("name", "token|api_key|secret|password|auth_token|key|access key"), pick("is", " = \"| = |=|: |: '"))
     hashed = F.concat(pick("of", "commit|revision|sha1|checksum|md5|uuid|id|file|build"), pick("is", " |: |=| = \""))
+    secret_name = F.concat(pick("name", "password|passwd|pwd|secret|token|db_password|login|key"), pick("is", " = \"| = |=|: |: '"))
+    short = F.left(mixed, 8 + draw("n", 8))
+    signed = F.concat(F.left(mixed, 2 + draw("n", 4)), pick("s1", "#|$|!|&|%|*|@|-"), F.substring(mixed, 12, 3), pick("s2", "!|?|$|^||+"), F.substring(mixed, 20, 4))
+    spoken = F.concat(F.initcap(made_of(pairs, 2 + draw("n", 3), "")), 1 + draw("d", 9999), pick("s1", "!|#|$||-x|&7"))
+    chosen = F.concat(F.translate(F.initcap(made_of(pairs, 3 + draw("n", 2), "")), "oeai", "0341"), pick("s1", "!|#9|&3-x|7|Pw9|$"))
+    little = made_of(pairs, 2 + draw("n", 5), "")
     secrets = [
         (F.concat(F.lit("AKIA"), F.upper(F.left(mixed, F.lit(16)))), prose),
         (F.concat(pick("who", "ghp_|sk-|xoxb-|glpat-"), F.left(mixed, F.lit(36))), prose),
@@ -85,6 +110,7 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         (F.left(hex_, 16 + draw("n", 12)), named),
         (F.left(mixed, 20 + draw("n", 24)), named),
         (F.left(mixed, 32 + draw("n", 12)), F.concat(prose, named)),
+        *((value, secret_name) for value in (short, signed, spoken, chosen)),
     ]
     harmless = [
         (word, prose), (F.upper(word), prose), (F.initcap(word), prose),
@@ -92,6 +118,9 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         (F.left(hex_, 32 + 8 * draw("n", 2)), hashed),
         (made_of(words, 3 + draw("n", 3), "_"), named), (made_of(words, 3 + draw("n", 4), "/"), prose),
         (F.repeat(pick("x", "x|X|0|-|_|abc|123"), 16 + draw("n", 9)), named), (word, named),
+        (little, secret_name), (F.initcap(little), secret_name), (made_of(words, 1 + draw("n", 2), "_"), secret_name),
+        (F.concat(1 + draw("d", 99999999), pick("unit", "|||.5|-01-02")), secret_name),
+        (F.concat(pick("open", "${|<|{{|%(|os.environ[|get("), F.upper(little), pick("close", "}|)|]")), secret_name),
     ]
     choice = lambda cases, i: reduce(
         lambda other, k: F.when(draw("case", len(cases)) == k, cases[k][i]).otherwise(other), range(1, len(cases)), cases[0][i])
@@ -140,8 +169,7 @@ def secrets(text: Column, path: Column, forest: SecretForest, threshold: float =
     ``path`` says where the text is from; it may be null.  Null and empty texts give an empty array.
     """
     text = F.coalesce(text, F.lit(""))
-    split = F.lit(rf"(?s)\G(.*?)({CANDIDATE})")  # \G: one search to the end, not one from each character
-    gaps, values = F.regexp_extract_all(text, split, F.lit(1)), F.regexp_extract_all(text, split, F.lit(2))
+    gaps, values = (F.regexp_extract_all(text, F.lit(SPLIT), F.lit(group)) for group in (1, 5))
     parts = F.aggregate(
         F.arrays_zip(gaps.alias("gap"), values.alias("value")),
         F.lit([]).cast("array<struct<start:int,value:string>>"),
@@ -157,7 +185,7 @@ def secrets(text: Column, path: Column, forest: SecretForest, threshold: float =
     scored = F.transform(judged, lambda x: F.struct(
         x["start"], F.length(x["value"]).alias("length"), x["value"], forest.score(x["features"]).alias("score")))
     found = F.filter(scored, lambda x: x["score"] >= threshold)
-    return F.when(text.rlike(CANDIDATE), found).otherwise(F.lit([]).cast("array<struct<start:int,length:int,value:string,score:double>>"))
+    return F.when(text.rlike(PLACE), found).otherwise(F.lit([]).cast("array<struct<start:int,length:int,value:string,score:double>>"))
 
 
 def redacted(text: Column, found: Column, mark: str = "[SECRET]") -> Column:
