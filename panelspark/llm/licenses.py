@@ -15,11 +15,49 @@ from pyspark.sql import Column, DataFrame, functions as F
 # Names of licences by label.
 PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
 
+# The whole mandatory wording of licences that are given in full; list numbers, names and some known variants may differ.
+MIT = """
+permission is hereby granted free of charge to any person obtaining a copy of {1-4} and associated documentation files
+[the software] to deal in the software without restriction including without limitation the rights to use copy modify
+merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is
+furnished to do so subject to the following conditions
+[1] the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies
+or substantial portions of the software
+[2] the software is provided as is without warranty of any kind express or implied including but not limited to the
+warranties of merchantability fitness for a particular purpose and noninfringement in no event shall {1-12} be liable
+for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in
+connection with the software or the use or other dealings in the software
+"""
+BSD = """
+redistribution and use in source and binary forms with or without modification are permitted provided that the following
+conditions are met
+[1] [a] redistributions of source code must retain the above copyright notice this list of conditions and the following
+disclaimer
+[2] [b] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following
+disclaimer in the documentation and or other materials provided with the distribution
+[[3] [c] all advertising materials mentioning features or use of this software must display the following acknowledgement
+this product includes software developed by {1-16}]
+[[3] [4] [c] [d] neither the name of {1-12} nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission]
+this software is provided by {1-12} as is and any express or implied warranties including but not limited to the implied
+warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {1-12} be liable for
+any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of
+substitute goods or services loss of use data or profits or business interruption however caused and on any theory of
+liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use
+of this software even if advised of the possibility of such damage
+"""
+ISC = """
+permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted
+provided that the above copyright notice and this permission notice appear in all copies
+the software is provided as is and {1-12} disclaims all warranties with regard to this software including all implied
+warranties of merchantability and fitness in no event shall {1-12} be liable for any special direct indirect or
+consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of contract
+negligence or other tortious action arising out of or in connection with the use or performance of this software
+"""
+
 # Wording of licence notices by label.
 NOTICES = [
     ("mit", "released under the [terms of the] mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of {1-4} and associated "
-            "documentation files [the software] to deal in the software without restriction"),
     ("apache-2.0", "licensed under the apache license version 2 0"),
     ("apache-2.0", "you may not use this file except in compliance with the license"),
     ("gpl-2.0", "gnu general public license [as published by the free software foundation] [either] version 2"),
@@ -27,8 +65,8 @@ NOTICES = [
     ("cc-by-4.0", "licensed under [a] cc by 4 0"),
     ("cc-by-sa-4.0", "licensed under [a] cc by sa 4 0"),
     ("cc-by-nc-4.0", "licensed under [a] cc by nc 4 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    *((label, text.replace("as is", quoted)) for label, text in (("mit", MIT), ("bsd", BSD), ("isc", ISC))
+      for quoted in ("as is", "“as is”")),  # curly quotes are part of a word
     ("reserved", "copyright [c] {1-12} all rights reserved"),
 ]
 
