@@ -5,11 +5,13 @@ Every function takes the session and the folder of the tables (``<folder>/<name>
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from panelspark.llm.chat import chat_digests, formatted_chats
+from panelspark.llm.clusters import clustered
 from panelspark.llm.licenses import license_scan
 from panelspark.llm.packing import packed
+from panelspark.llm.personal import personal_findings
 from panelspark.llm.repeats import without_repeats
 from panelspark.llm.secrets import secret_findings
 from panelspark.llm.sharding import sharded
@@ -100,3 +102,25 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Digests of conversations formatted for training, read back from the formatted text."""
     return chat_digests(formatted_chats(turns, tokenizer_path("byte_bpe_50k.json")))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster, distance and final centroid of every 64-component vector, in 40 clusters after 5 rounds."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    start = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found, clusters = clustered(vectors, start, k=40, rounds=5, width=64, scale=256)
+    shown = clusters.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.sum("inertia").over(Window.partitionBy(F.lit(0))).alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return found.join(F.broadcast(shown), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, digest and list of the personal data in every document."""
+    spans = F.col("spans")
+    base = F.filter(spans, lambda s: s["base"])
+    listed = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(base, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    return personal_findings(_table(spark, folder, "documents")).select(
+        "doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"))
