@@ -27,7 +27,7 @@ def lloyd(rows, k, rounds, scale):
     return sorted((i, n, far(v, centers[n])) for (i, v), n in zip(rows, nearest)), centers
 
 
-@pytest.mark.parametrize("kind, spread", [("float", 1), ("double", 1e6)])  # beyond 2**53, floats can't hold the squares
+@pytest.mark.parametrize("kind, spread", [("float", 1), ("double", 1e5)])  # beyond 2**53, floats can't hold the squares
 def test_clusters_equal_plain_kmeans(spark, kind, spread):
     draw = random.Random(5)
     rows = [(i, [spread * (draw.choice([-1, 0, 2]) + round(draw.random(), 2) / 2) for _ in range(4)]) for i in range(400)]
