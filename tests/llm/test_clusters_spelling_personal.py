@@ -1,5 +1,6 @@
 """Vector clusters, spelling variants and personal data against brute force.  All texts are made up."""
 
+import hashlib
 import math
 import random
 import re
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.clusters import clustered
 from panelspark.llm.personal import luhn, mod_97, personal_data, personal_findings, spans, without_personal_data
+from panelspark.llm.queries import documents_with_personal_data
 from panelspark.llm.spelling import CountTrie, near_words, one_edit_apart, spelling_variants
 
 
@@ -96,13 +98,29 @@ PATTERNS = {  # the plain rules, slow on long texts
 }
 
 
+def plain_spans(text):
+    found = [(m.start(), i, kind, m.end()) for i, (kind, (p, ok)) in enumerate(PATTERNS.items()) for m in re.finditer(p, text) if ok(m[0])]
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def test_digests_of_personal_data(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
+    rows = documents_with_personal_data(spark, tables).collect()
+    assert len(rows) == len(texts) and sum(r["n_email"] + r["n_ip"] + r["n_card"] + r["n_phone"] for r in rows) > 0
+    for r in rows:
+        want = plain_spans(texts[r["doc_id"]])
+        counts = Counter(kind for kind, _, _ in want)
+        assert [r[f"n_{kind}"] for kind in PATTERNS] == [counts[kind] for kind in PATTERNS]
+        assert r["base_sha256"] == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in want).encode()).hexdigest()
+
+
 def test_base_spans_equal_plain_rules():
     draw = random.Random(4)
     parts = ["a@b.c", "x.y", "@", "@d", ".org", "_", "%", "1", "42", "255", "256", ".", ".", "-", " ", "+", "+1", "(555) ", "é", "4111 1111 1111 1111", "0004", "٣"]
     for _ in range(4000):
         text = "".join(draw.choice(parts) for _ in range(draw.randint(1, 14)))
-        want = [(m.start(), i, kind, m.end()) for i, (kind, (p, ok)) in enumerate(PATTERNS.items()) for m in re.finditer(p, text) if ok(m[0])]
-        assert [(s["kind"], s["start"], s["end"]) for s in spans(text) if s["base"]] == [(k, a, b) for a, _, k, b in sorted(want)], text
+        assert [(s["kind"], s["start"], s["end"]) for s in spans(text) if s["base"]] == plain_spans(text), text
 
 
 def test_checksums_and_context():
