@@ -151,22 +151,21 @@ def extract_quarterly(
     return out.select("source", *key_names, "date", *metrics)
 
 
-def year_columns(cells: DataFrame) -> DataFrame:
+def _section_of_row() -> Column:
+    """The section of the regional output sheet whose year header is in the cell's row, or null."""
+    headers = F.create_map(*[F.lit(x) for metric, row in L.GDP_SECTION_ROWS.items() for x in (row, metric)])
+    return F.try_element_at(headers, F.col("row"))
+
+
+def year_columns(cells: DataFrame, last_year_col: int = L.LAST_YEAR_COL) -> DataFrame:
     """Year columns of each section of regional output sheets: (source, metric, col, year)."""
-    header_rows = {row: metric for metric, row in L.GDP_SECTION_ROWS.items()}
-    section = F.create_map(*[F.lit(x) for kv in header_rows.items() for x in kv])
     return (
         cells.filter(
             (F.col("sheet") == L.GDP_SHEET)
-            & F.col("row").isin(list(header_rows))
-            & F.col("col").between(L.FIRST_YEAR_COL, L.LAST_YEAR_COL)
-        )
-        .select(
-            "source",
-            F.try_element_at(section, F.col("row")).alias("metric"),
-            "col",
-            whole_number_year(F.col("number"), F.col("text")).alias("year"),
+            & F.col("row").isin(list(L.GDP_SECTION_ROWS.values()))
+            & F.col("col").between(L.FIRST_YEAR_COL, last_year_col)
         )
+        .select("source", _section_of_row().alias("metric"), "col", whole_number_year(F.col("number"), F.col("text")).alias("year"))
         .filter(F.col("year").isNotNull())
         .groupBy("source", "metric", "col")
         .agg(F.max("year").alias("year"))
@@ -181,34 +180,29 @@ def gdp_positions() -> list[Position]:
     return out
 
 
-def extract_yearly_long(cells: DataFrame) -> DataFrame:
+def extract_yearly_long(cells: DataFrame, last_year_col: int = L.LAST_YEAR_COL) -> DataFrame:
     """Every regional output value in long form: (source, metric, province, year, col, value).
 
-    One row per source, section, province and year column, even when the cell is missing.
+    One row per source, section, province and year column, even when the cell is missing.  As in
+    :func:`extract_quarterly`, one scan reads headers and values, and a header cell fans out to one marker
+    for each province of its section.
     """
     positions = gdp_positions()
-    pos = _position_map(positions, ["province"])
-    values = (
+    section, pos = _section_of_row(), F.try_element_at(_position_map(positions, ["province"]), F.col("row"))
+    year = whole_number_year(F.col("number"), F.col("text"))
+    entry = lambda metric, province, year, value: F.struct(
+        metric.alias("metric"), province.alias("province"), year.cast("int").alias("year"), value.cast("double").alias("value"))
+    markers = F.transform(F.array(*[F.lit(p) for p in L.PROVINCES]), lambda p: entry(section, p, year, F.lit(None)))
+    value = F.array(entry(pos["metric"], pos["province"], F.lit(None), F.col("number")))
+    return (
         cells.filter(
             (F.col("sheet") == L.GDP_SHEET)
-            & F.col("row").isin(sorted({p.row for p in positions}))
-            & F.col("col").between(L.FIRST_YEAR_COL, L.LAST_YEAR_COL)
+            & F.col("row").isin(sorted({*L.GDP_SECTION_ROWS.values(), *(p.row for p in positions)}))
+            & F.col("col").between(L.FIRST_YEAR_COL, last_year_col)
         )
-        .select("source", "col", F.try_element_at(pos, F.col("row")).alias("p"), F.col("number").alias("value"))
-        .select(
-            "source", F.col("p")["metric"].alias("metric"), F.col("p")["province"].alias("province"),
-            "col", "value", F.lit(None).cast("int").alias("year"),
-        )
-    )
-    provinces = F.array(*[F.lit(p) for p in L.PROVINCES])
-    markers = year_columns(cells).select(
-        "source", "metric", F.explode(provinces).alias("province"), "col",
-        F.lit(None).cast("double").alias("value"), "year",
-    )
-    return (
-        values.unionByName(markers)
-        .groupBy("source", "metric", "province", "col")
-        .agg(F.max("year").alias("year"), F.max("value").alias("value"))
+        .select("source", "col", F.explode(F.when(section.isNotNull(), markers).otherwise(value)).alias("t"))
+        .groupBy("source", "t.metric", "t.province", "col")
+        .agg(F.max("t.year").alias("year"), F.max("t.value").alias("value"))
         .filter(F.col("year").isNotNull())
         .select("source", "metric", "province", "year", "col", "value")
     )

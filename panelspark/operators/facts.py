@@ -188,23 +188,23 @@ def national_sector_totals(cells: DataFrame, **header: int) -> DataFrame:
     return with_sector_metrics(sector_totals(cells, **header))
 
 
-def gdp_year_header(cells: DataFrame) -> DataFrame:
+def gdp_year_header(cells: DataFrame, last_year_col: int = L.LAST_YEAR_COL) -> DataFrame:
     """Year columns of each section of the regional output sheet: (source, metric, col, year)."""
-    return year_columns(cells).select("source", "metric", "col", "year")
+    return year_columns(cells, last_year_col).select("source", "metric", "col", "year")
 
 
-def gdp_long(cells: DataFrame) -> DataFrame:
+def gdp_long(cells: DataFrame, last_year_col: int = L.LAST_YEAR_COL) -> DataFrame:
     """Regional output values in long form, one row per source, section, province and year column."""
-    return extract_yearly_long(cells)
+    return extract_yearly_long(cells, last_year_col)
 
 
-def provincial_gdp(cells: DataFrame) -> DataFrame:
+def provincial_gdp(cells: DataFrame, last_year_col: int = L.LAST_YEAR_COL) -> DataFrame:
     """Wide regional output fact: per source, province and year, the mean of each section's values.
 
     Two columns of one section may carry the same year; their values are averaged.  A row needs
     at least one value; the four measures come out in alphabetical order.
     """
-    long = extract_yearly_long(cells).filter(F.col("value").isNotNull())
+    long = extract_yearly_long(cells, last_year_col).filter(F.col("value").isNotNull())
     return long.groupBy("source", "province", "year").agg(
         *[F.avg(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in L.GDP_METRICS_ALPHABETICAL]
     ).select("source", "province", "year", *L.GDP_METRICS_ALPHABETICAL)

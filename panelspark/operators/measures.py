@@ -8,6 +8,7 @@ range frame over a quarter index, so a missing quarter never shifts the comparis
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -57,19 +58,6 @@ def dim_date(labour: DataFrame, projections: DataFrame | None = None) -> DataFra
     )
 
 
-def dim_province(labour: DataFrame, *others: DataFrame) -> DataFrame:
-    """Distinct province names of the province-level facts, official flag and labour sources."""
-    rows = labour.select("province", "source")
-    for df in others:
-        rows = rows.unionByName(df.select("province", F.lit(None).cast("string").alias("source")))
-    return (
-        rows.filter(F.col("province").isNotNull())
-        .groupBy("province")
-        .agg(F.countDistinct("source").alias("sources"))
-        .select("province", F.col("province").isin(L.PROVINCES).alias("is_official"), "sources")
-    )
-
-
 def star_slice(labour: DataFrame, first: dt.date = SLICE_FIRST, last: dt.date = SLICE_LAST) -> DataFrame:
     """Labour rows in a quarter range with the date dimension's quarter key attached.
 
@@ -338,3 +326,141 @@ def sector_concentration(industry: DataFrame) -> DataFrame:
         "source", "province", "date", "sectors", "total_employed",
         F.try_divide(F.col("_sq"), total * total).alias("hhi"),
     )
+
+
+def employment_shift_share(industry: DataFrame, base: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Each province's employment change by sector, split into overall, sector and province parts.
+
+    The overall part is what growth at the rate of the whole source would give, the sector part what the
+    sector's own growth adds to that, and the province part the rest.  Only pairs of sector and province
+    with employment at both dates count, by default the source's first and last.
+    """
+    src, sector = Window.partitionBy("source"), Window.partitionBy("source", "sector")
+    dated = industry.withColumn("base_date", F.lit(base) if base else F.min("date").over(src)).withColumn(
+        "end_date", F.lit(end) if end else F.max("date").over(src)
+    )
+    at = lambda date: F.max(F.when(F.col("date") == F.col(date), F.col("employed")))
+    pairs = dated.groupBy("source", "sector", "province").agg(
+        F.max("base_date").alias("base_date"), F.max("end_date").alias("end_date"),
+        at("base_date").alias("base_employed"), at("end_date").alias("end_employed"),
+    ).filter(F.col("base_employed").isNotNull() & F.col("end_employed").isNotNull())
+    before, after = F.col("base_employed"), F.col("end_employed")
+    growth = lambda w: F.try_divide(F.sum(after).over(w), F.sum(before).over(w)) - 1
+    return (
+        pairs.withColumn("_all", growth(src)).withColumn("_sector", growth(sector))
+        .select(
+            "source", "sector", "province", "base_date", "end_date", before, after, (after - before).alias("change"),
+            (before * F.col("_all")).alias("overall_part"), (before * (F.col("_sector") - F.col("_all"))).alias("sector_part"),
+            (after - before * (1 + F.col("_sector"))).alias("province_part"),
+        )
+    )
+
+
+def dashboard_slice(facts: dict[str, DataFrame], provinces: Sequence[str], first: dt.date, last: dt.date) -> DataFrame:
+    """The facts of a report, filtered by province set and quarter range, as one long table of measures.
+
+    ``facts`` holds the fact tables by name.  A fact without provinces is filtered by quarter only, one
+    without dates by province only.  Every column of type double is a measure; null values stay.
+    """
+    sliced = []
+    for name, fact in facts.items():
+        columns = set(fact.columns)
+        if "province" in columns:
+            fact = fact.filter(F.col("province").isin(list(provinces)))
+        if "date" in columns:
+            fact = fact.filter(F.col("date").between(F.lit(first), F.lit(last)))
+        member = next((c for c in ("sector", "gender", "age_group", "scenario") if c in columns), None)
+        measures = [f.name for f in fact.schema if f.dataType.simpleString() == "double"]
+        sliced.append(fact.select(
+            F.lit(name).alias("table_name"), "source",
+            F.col("province") if "province" in columns else F.lit("All").alias("province"),
+            (F.col(member) if member else F.lit("All")).alias("member"),
+            (quarter_key(F.col("date")) if "date" in columns else F.lit(0)).alias("quarter_key"),
+            F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])).alias("m"),
+        ).select("table_name", "source", "province", "member", "quarter_key", "m.measure", "m.value"))
+    return reduce(DataFrame.unionAll, sliced)
+
+
+FINDINGS_BASE = dt.date(2012, 1, 1)  # the quarter that the youth gap and mining are compared with
+CONTRACTION_YEARS = (2009, 2020)
+
+
+def key_findings(
+    labour: DataFrame, youth: DataFrame, gender: DataFrame, industry: DataFrame, sectors: DataFrame, summary: DataFrame
+) -> DataFrame:
+    """The headline findings of each survey workbook in one row; a finding without data is null.
+
+    Each finding is worked out at its own grain and brought down to one row per source.  Those rows are
+    put together by one grouping, not by joins.
+    """
+    ranked = province_ranking(labour).groupBy("source").agg(
+        F.max("overall_mean").alias("overall_mean"), F.max("spread").alias("spread"),
+        F.min_by("province", F.struct(-F.col("mean_rate"), "province")).alias("highest_province"),
+        F.min_by("province", F.struct("mean_rate", "province")).alias("lowest_province"),
+    )
+    young = youth_vs_overall(youth, labour).groupBy("source").agg(
+        F.avg("youth_rate").alias("youth_mean"), F.avg("gap").alias("youth_gap"),
+        (F.max_by("gap", "date") - F.max(F.when(F.col("date") == F.lit(FINDINGS_BASE), F.col("gap")))).alias("youth_gap_change"),
+    )
+    women = gender_gap(gender).groupBy("source").agg(
+        F.avg("gap").alias("women_gap"),
+        F.avg(F.when(F.year("date").isin(list(CONTRACTION_YEARS)), F.col("gap"))).alias("women_gap_contraction"),
+    )
+    latest = F.max("date").over(Window.partitionBy("source"))
+    mining = (
+        industry.withColumn("_latest", latest).filter(F.col("sector") == "Mining").groupBy("source", "province").agg(
+            F.max(F.when(F.col("date") == F.col("_latest"), F.col("employed"))).alias("now"),
+            F.max(F.when(F.col("date") == F.lit(FINDINGS_BASE), F.col("employed"))).alias("then"))
+        .groupBy("source").agg(F.count_if(F.col("now") < F.col("then")).cast("int").alias("mining_declines"))
+    )
+    first = F.min("date").over(Window.partitionBy("source"))
+    value = F.col("employed_thousands")
+    growing = (
+        sectors.withColumn("_first", first).withColumn("_latest", latest).groupBy("source", "sector").agg(
+            F.max(F.when(F.col("date") == F.col("_latest"), value)).alias("now"),
+            F.max(F.when(F.col("date") == F.col("_first"), value)).alias("then"))
+        .filter(F.col("now") > F.col("then"))
+        .groupBy("source").agg(F.array_sort(F.collect_list("sector")).alias("growing_sectors"))
+    )
+    worse = worsening_outlook(summary).groupBy("source").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("position", "province"))), lambda p: p["province"]).alias("worsening_provinces")
+    )
+    parts = [labour.select("source").distinct().withColumn("_listed", F.lit(True)), ranked, young, women, mining, growing, worse]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    found = every.groupBy("source").agg(*[F.max(c).alias(c) for c in every.columns if c != "source"]).filter("_listed")
+    none = F.array().cast("array<string>")
+    return found.select(
+        "source", "overall_mean", "spread", "highest_province", "lowest_province", "youth_mean", "youth_gap",
+        "youth_gap_change", "women_gap", "women_gap_contraction", F.coalesce("mining_declines", F.lit(0)).alias("mining_declines"),
+        F.coalesce("growing_sectors", none).alias("growing_sectors"), F.coalesce("worsening_provinces", none).alias("worsening_provinces"),
+    )
+
+
+def output_unemployment_link(annual: DataFrame) -> DataFrame:
+    """How far unemployment moves with regional output in each area, each province against itself.
+
+    ``annual`` has one row per ``area_code``, ``province`` and ``year``.  A province's yearly rate changes and
+    growth rates enter as deviations from their own means, so lasting differences between provinces don't
+    count.  ``effect`` is the slope through these deviations, in percentage points of unemployment per point
+    of growth.
+    """
+    province = Window.partitionBy("area_code", "province")
+    before = F.first("unemployment_rate").over(province.orderBy("year").rangeBetween(-1, -1))
+    points = annual.withColumn("_y", F.col("unemployment_rate") - before).withColumn("_x", F.col("constant_price_growth_pct")).filter(
+        F.col("_x").isNotNull() & F.col("_y").isNotNull()
+    )
+    own = lambda c: F.col(c) - F.avg(c).over(province)
+    centred = points.select("area_code", "province", own("_x").alias("x"), own("_y").alias("y"), F.count(F.lit(1)).over(province).alias("n"))
+    x, y = F.col("x"), F.col("y")
+    sums = centred.filter(F.col("n") >= 2).groupBy("area_code").agg(
+        F.countDistinct("province").alias("provinces"), F.count(F.lit(1)).alias("points"),
+        F.sum(x * x).alias("xx"), F.sum(x * y).alias("xy"), F.sum(y * y).alias("yy"),
+    )
+    effect = F.try_divide(F.col("xy"), F.col("xx"))
+    error = F.greatest(F.lit(0.0), F.col("yy") - effect * F.col("xy"))  # the sum of (y - effect x)^2
+    freedom = F.col("points") - F.col("provinces") - 1
+    return sums.select(
+        "area_code", "provinces", "points", effect.alias("effect"),
+        F.sqrt(F.try_divide(F.try_divide(error, F.when(freedom > 0, freedom)), F.col("xx"))).alias("standard_error"),
+        (1 - F.try_divide(F.when(effect.isNotNull(), error), F.col("yy"))).alias("r_squared"),
+    )

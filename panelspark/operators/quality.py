@@ -7,17 +7,17 @@ to cells by a union and one grouped aggregate per position (no join with the cel
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.numbers import cleaned_text_number, strict_text_number
-from panelspark.functions.periods import quarter_label_to_date
+from panelspark.functions.numbers import NUMBER_RULES, cleaned_text_number, strict_text_number, whole_number_year
+from panelspark.functions.periods import quarter_index, quarter_label_to_date
 from panelspark.operators import layouts as L
 from panelspark.operators.extract import (
     extract_quarterly,
+    gdp_positions,
     quarter_columns,
     quarter_header_cells,
-    year_columns,
 )
 from panelspark.operators.facts import NATIONAL, labour_positions
 from panelspark.operators.forecast import long_metrics
@@ -66,70 +66,101 @@ TEXT_RULES = {L.GENDER_SHEET: "cleaned", L.NEET_SHEET: "cleaned", L.SECTOR_TOTAL
 READ_SHEETS = L.SURVEY_SHEETS + L.OUTPUT_SHEETS
 
 
-def read_positions(cells: DataFrame) -> DataFrame:
-    """Every cell position the facts read: (source, sheet, row, col).
+def period_of_header(
+    header_row: int = L.QUARTER_HEADER_ROW, first_col: int = L.FIRST_QUARTER_COL, last_col: int = L.LAST_QUARTER_COL,
+    last_year_col: int = L.LAST_YEAR_COL,
+) -> Column:
+    """A number for the quarter or year that a cell of a read sheet names as a header, else null."""
+    row, col, output = F.col("row"), F.col("col"), F.col("sheet") == L.GDP_SHEET
+    quarter = ~output & (row == header_row) & col.between(first_col, last_col)
+    year = output & row.isin(list(L.GDP_SECTION_ROWS.values())) & col.between(L.FIRST_YEAR_COL, last_year_col)
+    return F.when(quarter, quarter_index(quarter_label_to_date(F.col("text")))).when(
+        year, whole_number_year(F.col("number"), F.col("text")))
 
-    Survey sheets: layout rows at the sheet's quarter columns.  Regional output: the province
-    rows of each section at that section's year columns.
+
+def read_cells(cells: DataFrame, **header: int) -> DataFrame:
+    """Every cell position the facts read, with its cell if there is one, from one scan of all sheets.
+
+    Columns: ``source``, ``sheet``, ``row``, ``col``, ``text``, ``number`` and ``is_cell``.  Survey sheets are
+    read in their layout rows at their quarter columns, regional output in the rows of each section at its
+    year columns.  A header cell fans out to one marker for each row read below it, which meets that row's
+    cell in one grouping.  Sheets that have cells but no such position keep one row, with a null ``row``.
     """
-    rows_by_sheet = _survey_read_rows()
-    sheet_rows = F.create_map(
-        *[x for s, rows in rows_by_sheet.items() for x in (F.lit(s), F.array(*[F.lit(r) for r in rows]))]
-    )
-    survey = quarter_columns(cells, L.SURVEY_SHEETS).select(
-        "source", "sheet", F.explode(F.try_element_at(sheet_rows, F.col("sheet"))).alias("row"), "col"
-    )
-    section_rows = F.create_map(
-        *[
-            x
-            for m, h in L.GDP_SECTION_ROWS.items()
-            for x in (F.lit(m), F.array(*[F.lit(h + 1 + i) for i in range(len(L.PROVINCES))]))
-        ]
-    )
-    output = year_columns(cells).select(
-        "source", F.lit(L.GDP_SHEET).alias("sheet"),
-        F.explode(F.try_element_at(section_rows, F.col("metric"))).alias("row"), "col",
+    section = range(1, len(L.PROVINCES) + 1)
+    below = lambda pairs: F.create_map(*[x for key, rows in pairs for x in (F.lit(key), F.array(*map(F.lit, rows)))])
+    survey = F.try_element_at(below(_survey_read_rows().items()), F.col("sheet"))
+    output = F.try_element_at(below((h, [h + i for i in section]) for h in L.GDP_SECTION_ROWS.values()), F.col("row"))
+    period = period_of_header(**header)
+    entry = lambda row, period, text, number, is_cell: F.struct(
+        row.cast("int").alias("row"), period.cast("int").alias("period"), text.cast("string").alias("text"),
+        number.cast("double").alias("number"), F.lit(is_cell).alias("is_cell"))
+    none = F.lit(None)
+    rows = F.when(F.col("sheet") == L.GDP_SHEET, output).otherwise(survey)
+    markers = F.transform(rows, lambda r: entry(r, period, none, none, False))
+    read = F.when(F.col("sheet") == L.GDP_SHEET, F.col("row").isin([h + i for h in L.GDP_SECTION_ROWS.values() for i in section])).otherwise(
+        F.array_contains(survey, F.col("row")))
+    own = F.when(read, F.array(entry(F.col("row"), none, F.col("text"), F.col("number"), True))).otherwise(
+        F.array(entry(none, none, none, none, True)))  # shows that the sheet has cells
+    grouped = (
+        cells.filter(F.col("sheet").isin(READ_SHEETS))
+        .select("source", "sheet", "col", F.explode(F.when(period.isNotNull(), markers).otherwise(own)).alias("t"))
+        .groupBy("source", "sheet", "t.row", F.when(F.col("t.row").isNotNull(), F.col("col")).alias("col"))
+        .agg(*[F.max(f"t.{c}").alias(c) for c in ("period", "text", "number", "is_cell")])
+        .filter(F.col("row").isNull() | F.col("period").isNotNull())
+        .repartition("source")
+    )
+    leftmost = F.min("col").over(Window.partitionBy("source", "sheet", "row", "period"))
+    return grouped.withColumn("_leftmost", leftmost).filter(
+        F.col("row").isNull() | (F.col("sheet") == L.GDP_SHEET) | (F.col("col") == F.col("_leftmost"))
+    ).select("source", "sheet", "row", "col", "text", "number", "is_cell")
+
+
+def province_sources(cells: DataFrame, **header: int) -> DataFrame:
+    """Provinces that any province-level fact has rows for, with the number of labour sources.
+
+    Labour and industry facts have a row for each province and quarter column; the others need a usable
+    value.  Forecasts have no other provinces than the labour fact.
+    """
+    blocks = {L.LABOUR_SHEET: {p.row: p.keys[0] for p in labour_positions()}, L.GDP_SHEET: {p.row: p.keys[0] for p in gdp_positions()},
+              L.NEET_SHEET: {row: p for p, row in L.province_rows(L.NEET_FIRST_ROW).items()},
+              L.INDUSTRY_SHEET: {start + 1 + i: p for start in L.INDUSTRY_BLOCK_ROWS.values() for i, p in enumerate(L.PROVINCES)}}
+    province, usable = F.lit(None).cast("string"), F.lit(True)
+    for sheet, rows in blocks.items():
+        named = F.try_element_at(F.create_map(*[F.lit(x) for pair in rows.items() for x in pair]), F.col("row"))
+        province = F.when(F.col("sheet") == sheet, named).otherwise(province)
+    for sheet, rule in ((L.NEET_SHEET, "cleaned"), (L.GDP_SHEET, "raw")):
+        usable = F.when(F.col("sheet") == sheet, NUMBER_RULES[rule](F.col("number"), F.col("text")).isNotNull()).otherwise(usable)
+    return (
+        read_cells(cells.filter(F.col("sheet").isin(list(blocks))), **header)
+        .filter(usable)
+        .groupBy(province.alias("province"))
+        .agg(F.countDistinct(F.when(F.col("sheet") == L.LABOUR_SHEET, F.col("source"))).alias("sources"))
+        .filter(F.col("province").isNotNull())
+        .select("province", F.col("province").isin(L.PROVINCES).alias("is_official"), "sources")
     )
-    return survey.unionByName(output)
 
 
 def classify_positions(cells: DataFrame) -> DataFrame:
-    """Each read position with its cell and a reason: null (usable), 'missing' or 'not_numeric'."""
-    all_rows = sorted({r for rows in _survey_read_rows().values() for r in rows} | {
-        h + 1 + i for h in L.GDP_SECTION_ROWS.values() for i in range(len(L.PROVINCES))
-    })
-    found = cells.filter(F.col("sheet").isin(READ_SHEETS) & F.col("row").isin(all_rows)).select(
-        "source", "sheet", "row", "col", "text", "number", F.lit(1).alias("is_cell"), F.lit(0).alias("is_pos")
-    )
-    wanted = read_positions(cells).select(
-        "source", "sheet", "row", "col", F.lit(None).cast("string").alias("text"),
-        F.lit(None).cast("double").alias("number"), F.lit(0).alias("is_cell"), F.lit(1).alias("is_pos"),
-    )
-    g = (
-        found.unionByName(wanted)
-        .groupBy("source", "sheet", "row", "col")
-        .agg(
-            F.max("is_pos").alias("is_pos"), F.max("is_cell").alias("is_cell"),
-            F.max("text").alias("text"), F.max("number").alias("number"),
-        )
-        .filter(F.col("is_pos") == 1)
-    )
+    """Each read position with its cell and a reason: null (usable), 'missing' or 'not_numeric'.
+
+    Sheets without any position keep one row with a null ``row``.
+    """
     text_ok = (
         F.when(F.col("sheet").isin([s for s, r in TEXT_RULES.items() if r == "cleaned"]), cleaned_text_number(F.col("text")).isNotNull())
         .when(F.col("sheet").isin([s for s, r in TEXT_RULES.items() if r == "strict"]), strict_text_number(F.col("text")).isNotNull())
         .otherwise(F.lit(False))
     )
     reason = (
-        F.when(F.col("is_cell") == 0, F.lit("missing"))
+        F.when(~F.col("is_cell"), F.lit("missing"))
         .when(F.col("number").isNotNull(), F.lit(None).cast("string"))
         .when(F.coalesce(text_ok, F.lit(False)), F.lit(None).cast("string"))
         .otherwise(F.lit("not_numeric"))
     )
-    return g.select("source", "sheet", "row", "col", "text", reason.alias("reason"))
+    return read_cells(cells).select("source", "sheet", "row", "col", "text", reason.alias("reason"))
 
 
 def quarantine(cells: DataFrame) -> DataFrame:
-    return classify_positions(cells).filter(F.col("reason").isNotNull())
+    return classify_positions(cells).filter(F.col("row").isNotNull() & F.col("reason").isNotNull())
 
 
 def present_sheets(cells: DataFrame, sheets) -> DataFrame:
@@ -140,59 +171,35 @@ def present_sheets(cells: DataFrame, sheets) -> DataFrame:
 def completeness(cells: DataFrame) -> DataFrame:
     """Per source and read sheet it has: expected positions and how many are usable, missing or
     not numeric."""
-    pos = classify_positions(cells).select(
-        "source", "sheet", F.lit(1).alias("e"),
-        (F.col("reason") == "missing").cast("int").alias("m"),
-        (F.col("reason") == "not_numeric").cast("int").alias("t"),
-    ).fillna(0, ["m", "t"])
-    sheets = present_sheets(cells, READ_SHEETS).select(
-        "source", "sheet", F.lit(0).alias("e"), F.lit(0).alias("m"), F.lit(0).alias("t"), F.lit(1).alias("p")
-    )
-    g = (
-        pos.withColumn("p", F.lit(0))
-        .unionByName(sheets)
-        .groupBy("source", "sheet")
-        .agg(F.sum("e").alias("expected"), F.sum("m").alias("missing"), F.sum("t").alias("not_numeric"), F.max("p").alias("p"))
-        .filter(F.col("p") == 1)
-    )
+    of = lambda reason: F.count(F.when(F.col("row").isNotNull() & (F.col("reason") == reason), 1))
+    g = classify_positions(cells).groupBy("source", "sheet").agg(
+        F.count("row").alias("expected"), of("missing").alias("missing"), of("not_numeric").alias("not_numeric"))
     return g.select(
-        "source", "sheet", F.col("expected").cast("bigint").alias("expected"),
-        (F.col("expected") - F.col("missing") - F.col("not_numeric")).cast("bigint").alias("usable"),
-        F.col("missing").cast("bigint").alias("missing"), F.col("not_numeric").cast("bigint").alias("not_numeric"),
+        "source", "sheet", "expected", (F.col("expected") - F.col("missing") - F.col("not_numeric")).alias("usable"),
+        "missing", "not_numeric",
     )
 
 
 def sheet_check(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Failing (source, kind, sheet, problem) of every listed workbook.
 
-    Needs, presence, quarter columns and year columns are tagged rows grouped once per
+    Needed sheets and the sheets found, with whether a header names a period, are grouped once per
     (source, sheet); a file without problems has no rows.
     """
+    sheets_of = lambda names: F.array(*[F.lit(s) for s in names]).cast("array<string>")
     need = files.select(
         "source", "kind",
         F.explode(
-            F.when(F.col("kind") == L.SURVEY_KIND, F.array(*[F.lit(s) for s in L.SURVEY_SHEETS]))
-            .when(F.col("kind") == L.OUTPUT_KIND, F.array(*[F.lit(s) for s in L.OUTPUT_SHEETS]))
-            .otherwise(F.array().cast("array<string>"))
+            F.when(F.col("kind") == L.SURVEY_KIND, sheets_of(L.SURVEY_SHEETS))
+            .when(F.col("kind") == L.OUTPUT_KIND, sheets_of(L.OUTPUT_SHEETS))
+            .otherwise(sheets_of([]))
         ).alias("sheet"),
-    ).select("source", "sheet", "kind", F.lit(1).alias("need"), F.lit(0).alias("has"), F.lit(0).alias("periods"))
-    has = present_sheets(cells, READ_SHEETS).select(
-        "source", "sheet", F.lit(None).cast("string").alias("kind"), F.lit(0).alias("need"), F.lit(1).alias("has"),
-        F.lit(0).alias("periods"),
-    )
-    quarters = quarter_columns(cells, L.SURVEY_SHEETS).select("source", "sheet")
-    years = year_columns(cells).select("source", F.lit(L.GDP_SHEET).alias("sheet"))
-    periods = quarters.unionByName(years).select(
-        "source", "sheet", F.lit(None).cast("string").alias("kind"), F.lit(0).alias("need"), F.lit(0).alias("has"),
-        F.lit(1).alias("periods"),
-    )
-    g = (
-        need.unionByName(has)
-        .unionByName(periods)
-        .groupBy("source", "sheet")
-        .agg(F.max("kind").alias("kind"), F.max("need").alias("need"), F.max("has").alias("has"), F.max("periods").alias("periods"))
-        .filter(F.col("need") == 1)
     )
+    found = cells.filter(F.col("sheet").isin(READ_SHEETS)).select(
+        "source", "sheet", F.lit(1).alias("has"), period_of_header().isNotNull().cast("int").alias("periods"))
+    g = need.unionByName(found, allowMissingColumns=True).groupBy("source", "sheet").agg(
+        F.max("kind").alias("kind"), *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("has", "periods")]
+    ).filter(F.col("kind").isNotNull())
     problem = (
         F.when(F.col("has") == 0, F.lit("missing_sheet"))
         .when((F.col("periods") == 0) & (F.col("sheet") == L.GDP_SHEET), F.lit("no_year_columns"))

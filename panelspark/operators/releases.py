@@ -59,6 +59,26 @@ def upsert_reduce(rows: DataFrame) -> DataFrame:
     )
 
 
+def panel_versions(rows: DataFrame) -> DataFrame:
+    """Every version of the merged panel: one row per unbroken span in which a key's metrics stay the same.
+
+    ``rows`` are those of :func:`upsert_reduce` with ``ingested_at``, the moment their release arrived.  The
+    current row at a moment is the greatest in release order among those arrived by then.  All windows
+    are keyed by area, province and quarter, where each release has one row.
+    """
+    key = Window.partitionBy("area_code", "province", "date")
+    arrival = key.orderBy("ingested_at", "source")
+    release = F.struct("period_end", "modified_at", "source", "ingested_at", F.struct(*LABOUR_METRICS).alias("metrics"))
+    current = rows.withColumn("now", F.max(release).over(key.orderBy("ingested_at")))
+    changed = (F.row_number().over(arrival) == 1) | ~F.col("now.metrics").eqNullSafe(F.lag("now.metrics").over(arrival))
+    spans = current.withColumn("changed", changed).filter("changed")
+    return spans.select(
+        "area_code", "province", "date", F.row_number().over(key.orderBy("ingested_at")).alias("version"),
+        F.col("ingested_at").alias("valid_from"), F.lead("ingested_at").over(key.orderBy("ingested_at")).alias("valid_to"),
+        "now.source", "now.metrics.*",
+    )
+
+
 def revision_diff(labour: DataFrame, files: DataFrame) -> DataFrame:
     """Rates of each release against the release just before it, where both have one."""
     rates = labour.filter(F.col("unemployment_rate").isNotNull()).select("source", "province", "date", "unemployment_rate")

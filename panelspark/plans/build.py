@@ -27,21 +27,21 @@ log = logging.getLogger(__name__)
 FACT_TABLES = list(FACT_SCHEMAS)
 
 
-def read_rows() -> list[int]:
-    rows = {L.QUARTER_HEADER_ROW} | {r for rs in _survey_read_rows().values() for r in rs}
+def read_rows(header_row: int | None = None) -> list[int]:
+    rows = {header_row or L.QUARTER_HEADER_ROW} | {r for rs in _survey_read_rows().values() for r in rs}
     for h in L.GDP_SECTION_ROWS.values():
         rows |= {h + i for i in range(len(L.PROVINCES) + 1)}
     return sorted(rows)
 
 
-def cells_of_interest(cells: DataFrame) -> DataFrame:
+def cells_of_interest(cells: DataFrame, header_row: int | None = None) -> DataFrame:
     """Cells of the read sheets at header and layout rows."""
-    return cells.filter(F.col("sheet").isin(READ_SHEETS) & F.col("row").isin(read_rows()))
+    return cells.filter(F.col("sheet").isin(READ_SHEETS) & F.col("row").isin(read_rows(header_row)))
 
 
-def stage_cells(spark: SparkSession, cells: DataFrame, work: str) -> DataFrame:
+def stage_cells(spark: SparkSession, cells: DataFrame, work: str, header_row: int | None = None) -> DataFrame:
     path = f"{work}/cells_of_interest"
-    cells_of_interest(cells).write.mode("overwrite").partitionBy("sheet").parquet(path)
+    cells_of_interest(cells, header_row).write.mode("overwrite").partitionBy("sheet").parquet(path)
     return spark.read.parquet(path)
 
 

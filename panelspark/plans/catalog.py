@@ -75,4 +75,14 @@ JOBS = {
     "fact_tables_refresh": incremental.fact_tables_refresh,
     "streaming_labour_status": panels.streaming_labour_status,
     "streaming_sector_totals": panels.streaming_sector_totals,
+    "employment_shift_share": reports.employment_shift_share,
+    "sector_trend_outlook": reports.sector_trend_outlook,
+    "dashboard_slice": reports.dashboard_slice,
+    "key_findings": reports.key_findings,
+    "seasonally_adjusted_panel": areas.seasonally_adjusted_panel,
+    "common_quarter_outlook": areas.common_quarter_outlook,
+    "trend_break_outlook": areas.trend_break_outlook,
+    "output_unemployment_link": areas.output_unemployment_link,
+    "survey_indicator_panel": checks.survey_indicator_panel,
+    "labour_panel_history": incremental.labour_panel_history,
 }

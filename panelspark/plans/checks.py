@@ -1,10 +1,12 @@
-"""Data-quality jobs over the cell table and the file listing."""
+"""Jobs over the whole cell table and the file listing: data quality, and indicators of every sheet."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.operators import layouts as L
 from panelspark.operators import quality as Q
+from panelspark.operators.indicators import survey_indicators
 from panelspark.sources import tables as T
 
 
@@ -37,3 +39,11 @@ def quarter_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def national_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.national_total_check(T.sheet_cells(spark, tables_dir))
+
+
+def survey_indicator_panel(
+    spark: SparkSession, tables_dir: str, header_row: int = L.QUARTER_HEADER_ROW, first_col: int = L.FIRST_QUARTER_COL,
+    last_col: int | None = None,
+) -> DataFrame:
+    """Every quarterly sheet of every survey workbook as one long table of indicator values."""
+    return survey_indicators(T.sheet_cells(spark, tables_dir), header_row, first_col, last_col)

@@ -5,7 +5,7 @@ the fact is a product, writes it as CSV (header row, replacing earlier output) u
 ``out_dir`` defaults to a new folder under the session's shared folder (``spark.checkpoint.dir``).
 
 Facts of survey sheets take ``header_row``, ``first_col`` and ``last_col``, the place of the quarter
-labels (see ``operators.extract.extract_quarterly``).
+labels (see ``operators.extract.extract_quarterly``).  Facts of regional output sheets take ``last_year_col``.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.operators import facts as FA
 from panelspark.operators import forecast as FC
+from panelspark.operators import layouts as L
 from panelspark.sources import tables as T
 from panelspark.sources.sinks import export_fact
 
@@ -63,57 +64,63 @@ def national_sector_totals_fact(spark: SparkSession, tables_dir: str, out_dir: s
     return export_fact(spark, df, fact_dir(spark, tables_dir, out_dir), "fact_national_sector_totals")
 
 
-def gdp_year_header(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FA.gdp_year_header(_cells(spark, tables_dir))
+def gdp_year_header(spark: SparkSession, tables_dir: str, last_year_col: int = L.LAST_YEAR_COL) -> DataFrame:
+    return FA.gdp_year_header(_cells(spark, tables_dir), last_year_col)
 
 
-def gdp_long(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FA.gdp_long(_cells(spark, tables_dir))
+def gdp_long(spark: SparkSession, tables_dir: str, last_year_col: int = L.LAST_YEAR_COL) -> DataFrame:
+    return FA.gdp_long(_cells(spark, tables_dir), last_year_col)
 
 
-def provincial_gdp_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    df = FA.provincial_gdp(_cells(spark, tables_dir))
+def provincial_gdp_fact(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, last_year_col: int = L.LAST_YEAR_COL
+) -> DataFrame:
+    df = FA.provincial_gdp(_cells(spark, tables_dir), last_year_col)
     return export_fact(spark, df, fact_dir(spark, tables_dir, out_dir), "fact_provincial_gdp")
 
 
-def annual_labour_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FA.annual_labour_means(FA.labour_status(_cells(spark, tables_dir)))
+def annual_labour_means(spark: SparkSession, tables_dir: str, **header: int) -> DataFrame:
+    return FA.annual_labour_means(FA.labour_status(_cells(spark, tables_dir), **header))
 
 
-def labour_gdp_annual(spark: SparkSession, tables_dir: str) -> DataFrame:
+def labour_gdp_annual(
+    spark: SparkSession, tables_dir: str, last_year_col: int = L.LAST_YEAR_COL, **header: int
+) -> DataFrame:
     """Annual labour means joined with the area's regional output (not written)."""
     cells = _cells(spark, tables_dir)
-    annual = FA.annual_labour_means(FA.labour_status(cells)).drop("quarters_present")
-    return FA.labour_gdp_annual(annual, FA.provincial_gdp(cells), T.workbook_files(spark, tables_dir))
+    annual = FA.annual_labour_means(FA.labour_status(cells, **header)).drop("quarters_present")
+    return FA.labour_gdp_annual(annual, FA.provincial_gdp(cells, last_year_col), T.workbook_files(spark, tables_dir))
 
 
-def labour_gdp_annual_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    df = labour_gdp_annual(spark, tables_dir)
+def labour_gdp_annual_fact(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, last_year_col: int = L.LAST_YEAR_COL, **header: int
+) -> DataFrame:
+    df = labour_gdp_annual(spark, tables_dir, last_year_col, **header)
     return export_fact(spark, df, fact_dir(spark, tables_dir, out_dir), "fact_unemployment_gdp_annual")
 
 
-def projections(spark: SparkSession, tables_dir: str, steps: int = FC.STEPS) -> DataFrame:
+def projections(spark: SparkSession, tables_dir: str, steps: int = FC.STEPS, **header: int) -> DataFrame:
     """Projections ``steps`` quarters ahead (not written)."""
-    return FC.projections(FA.labour_status(_cells(spark, tables_dir)), steps=steps)
+    return FC.projections(FA.labour_status(_cells(spark, tables_dir), **header), steps=steps)
 
 
 def projections_fact(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, steps: int = FC.STEPS
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, steps: int = FC.STEPS, **header: int
 ) -> DataFrame:
-    return export_fact(spark, projections(spark, tables_dir, steps), fact_dir(spark, tables_dir, out_dir), "fact_projections")
+    return export_fact(spark, projections(spark, tables_dir, steps, **header), fact_dir(spark, tables_dir, out_dir), "fact_projections")
 
 
-def trend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.trend_summary(FA.labour_status(_cells(spark, tables_dir)))
+def trend_summary(spark: SparkSession, tables_dir: str, **header: int) -> DataFrame:
+    return FC.trend_summary(FA.labour_status(_cells(spark, tables_dir), **header))
 
 
-def trend_summary_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return export_fact(spark, trend_summary(spark, tables_dir), fact_dir(spark, tables_dir, out_dir), "fact_trend_summary")
+def trend_summary_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **header: int) -> DataFrame:
+    return export_fact(spark, trend_summary(spark, tables_dir, **header), fact_dir(spark, tables_dir, out_dir), "fact_trend_summary")
 
 
-def series_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def series_trend_fit(spark: SparkSession, tables_dir: str, **header: int) -> DataFrame:
     """Trend of every labour-status metric series per source and province."""
-    labour = FA.labour_status(_cells(spark, tables_dir))
+    labour = FA.labour_status(_cells(spark, tables_dir), **header)
     long = FC.long_metrics(labour, ["source", "province"], FA.LABOUR_METRICS)
     fit = FC.fit_trends(long, ["source", "province", "metric"], "value")
     return fit.select("source", "province", "metric", *FC.FIT_COLUMNS)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from panelspark.operators import facts as FA
 from panelspark.operators import forecast as FC
 from panelspark.operators import layouts as L
-from panelspark.operators.releases import upsert_reduce
+from panelspark.operators.releases import panel_versions, upsert_reduce
 from panelspark.plans.build import cells_of_interest
 from panelspark.sources import tables as T
 from panelspark.sources.sinks import FACT_SCHEMAS
@@ -126,6 +126,47 @@ def release_revision_upsert(
     return current.select(*cols)
 
 
+HISTORY_COLUMNS = ["area_code", "province", "date", "version", "valid_from", "valid_to", "source", *FA.LABOUR_METRICS]
+ARRIVED_SCHEMA = MERGED_SCHEMA + ", ingested_at timestamp_ntz"
+
+
+def labour_panel_history(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, batches: int = 2,
+    stop_after: int | None = None,
+) -> DataFrame:
+    """Every version of each area's merged panel, extended as survey releases land.
+
+    The rows of every delivery are kept under its source and arrival time.  Each batch adds those of its
+    files and works out the versions of the areas they touch anew, so versions don't depend on how the
+    files are dealt to batches.  A file delivered again adds versions from its new arrival on; a quarter
+    that it no longer has keeps the values delivered last.
+    """
+    root = store_dir or T.work_dir(spark, tables_dir, "panel_history")
+    arrived = KeyedStore(spark, f"{root}/deliveries", ["source", "ingested_at"], ARRIVED_SCHEMA)
+    versions = KeyedStore(spark, f"{root}/versions", ["area_code"])
+    applied = KeyedStore(spark, f"{root}/applied", ["source"])
+    files = T.workbook_files(spark, tables_dir).filter(F.col("kind") == L.SURVEY_KIND)
+    tagged, ids = arrival_batches(pending_deliveries(files, applied), batches)
+    for n, arrival in enumerate(ids):
+        if stop_after is not None and n >= stop_after:
+            break
+        batch_files = tagged.filter(F.col("_arrival") == arrival)
+        meta = batch_files.select("source", "area_code", "period_end", "modified_at", "ingested_at")
+        rows = FA.labour_status(_cells_of(spark, tables_dir, batch_files)).join(meta, "source")
+        arrived.write_batch(
+            arrived.next_batch(), rows.select(*[c.split(" ")[0] for c in ARRIVED_SCHEMA.split(", ")]),
+            meta.select("source", "ingested_at"))
+        areas = meta.select("area_code").distinct()
+        known = arrived.current().join(areas, "area_code", "left_semi")
+        batch = versions.next_batch()
+        versions.write_batch(batch, panel_versions(known), areas)
+        applied.write_batch(batch, _empty(spark, "source string"), batch_files.select(*DELIVERY))
+    current = versions.current()
+    if current is None:
+        return panel_versions(_empty(spark, ARRIVED_SCHEMA)).select(*HISTORY_COLUMNS)
+    return current.select(*HISTORY_COLUMNS)
+
+
 PER_SOURCE_FACTS = [
     "fact_labour_status", "fact_industry_employment", "fact_youth_national", "fact_gender_unemployment",
     "fact_neet_by_province", "fact_national_sector_totals", "fact_provincial_gdp", "fact_projections",
