@@ -85,4 +85,5 @@ JOBS = {
     "output_unemployment_link": areas.output_unemployment_link,
     "survey_indicator_panel": checks.survey_indicator_panel,
     "labour_panel_history": incremental.labour_panel_history,
+    "fact_store_compaction": incremental.fact_store_compaction,
 }

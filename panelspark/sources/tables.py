@@ -73,6 +73,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller wrote itself."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def run_dir(spark: SparkSession, tables_dir: str, purpose: str) -> str:
     """A new folder under :func:`work_dir`, so that a later run leaves this run's output readable."""
     return f"{work_dir(spark, tables_dir, purpose)}/{uuid.uuid4().hex}"

@@ -50,8 +50,17 @@ def arrival_batches(pending: DataFrame, batches: int) -> tuple[DataFrame, list[i
     return tagged, ids
 
 
+FEW_FILES = 500  # so many workbook paths fit into the filter of a scan
+
+
 def _cells_of(spark: SparkSession, tables_dir: str, batch_files: DataFrame) -> DataFrame:
-    return T.sheet_cells(spark, tables_dir).join(batch_files.select("source"), "source", "left_semi")
+    """The cells of a batch's files.  The paths of a small batch go into the scan, which then skips the
+    row groups of all other files."""
+    cells, sources = T.sheet_cells(spark, tables_dir), batch_files.select("source")
+    few = [r["source"] for r in sources.limit(FEW_FILES + 1).collect()]
+    if len(few) <= FEW_FILES:
+        return cells.filter(F.col("source").isin(few))
+    return cells.join(sources, "source", "left_semi")
 
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -172,12 +181,82 @@ PER_SOURCE_FACTS = [
     "fact_neet_by_province", "fact_national_sector_totals", "fact_provincial_gdp", "fact_projections",
     "fact_trend_summary",
 ]
+ANNUAL_FACT = "fact_unemployment_gdp_annual"
 ANNUAL_SCHEMA = (
     "source string, province string, year int, unemployment_rate double, absorption_rate double, employed double, "
     "labour_force double, working_age_population double"
 )
 
 
+class FactStore:
+    """The ten fact tables as kept by :func:`fact_tables_refresh` under one folder.
+
+    Nine tables and the annual means share one ledger, so the facts of a batch appear together.  The annual
+    fact is a table of its own whose versions replace one another.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self.done = KeyedStore(spark, f"{root}/_deliveries", ["source"])
+        self.by_source = {
+            n: KeyedStore(spark, f"{root}/{n}", ["source"], FACT_SCHEMAS[n], committed_by=self.done) for n in PER_SOURCE_FACTS
+        }
+        self.means = KeyedStore(spark, f"{root}/_annual_means", ["source"], ANNUAL_SCHEMA, committed_by=self.done)
+        self.annual = KeyedStore(spark, f"{root}/{ANNUAL_FACT}", [], FACT_SCHEMAS[ANNUAL_FACT])
+
+    def table(self, name: str) -> KeyedStore:
+        return self.annual if name == ANNUAL_FACT else self.by_source[name]
+
+    def fact(self, name: str) -> DataFrame:
+        """A fact table as readers see it now."""
+        rows = self.table(name).current()
+        return _empty(self.spark, FACT_SCHEMAS[name]) if rows is None else rows
+
+    def write(self, batch: int, cells: DataFrame, deliveries: DataFrame) -> None:
+        """Build the facts of one batch of files from their cells, then commit them together."""
+        write = lambda name, df: self.by_source[name].write_batch(batch, df, None)
+        write("fact_labour_status", FA.labour_status_fact(cells))
+        labour = self.spark.read.parquet(f"{self.by_source['fact_labour_status'].data_path}/batch={batch}")
+        write("fact_industry_employment", FA.industry_employment(cells))
+        write("fact_youth_national", FA.youth_national(cells))
+        write("fact_gender_unemployment", FA.gender_unemployment(cells))
+        write("fact_neet_by_province", FA.neet_by_province(cells))
+        write("fact_national_sector_totals", FA.national_sector_totals(cells))
+        write("fact_provincial_gdp", FA.provincial_gdp(cells))
+        fit = FC.unemployment_fit(labour)
+        write("fact_projections", FC.project(fit, ["source", "province"]))
+        write("fact_trend_summary", FC.summarise(fit, ["source", "province"]))
+        self.means.write_batch(batch, FA.annual_labour_means(labour).drop("quarters_present"), None)
+        self.done.write_batch(batch, _empty(self.spark, "source string"), deliveries)
+
+    def pair_with_output(self, files: DataFrame) -> None:
+        """Write a new version of the annual fact from the stored means and regional output."""
+        means = self.means.current()
+        means = _empty(self.spark, ANNUAL_SCHEMA) if means is None else means
+        annual = FA.labour_gdp_annual(means, self.fact("fact_provincial_gdp"), files)
+        self.annual.write_batch(self.annual.next_batch(), annual, self.spark.range(1))
+
+    def refresh(self, tables_dir: str, batches: int, stop_after: int | None = None) -> None:
+        files = T.workbook_files(self.spark, tables_dir)
+        tagged, ids = arrival_batches(pending_deliveries(files, self.done), batches)
+        for arrival in ids if stop_after is None else ids[:stop_after]:
+            batch_files = tagged.filter(F.col("_arrival") == arrival)
+            batch = self.done.next_batch()
+            staged = f"{self.root}/_staged/batch={batch}"
+            cells_of_interest(_cells_of(self.spark, tables_dir, batch_files)).write.mode("overwrite").parquet(staged)
+            self.write(batch, self.spark.read.parquet(staged), batch_files.select(*DELIVERY))
+            T.delete_path(self.spark, staged)
+        self.pair_with_output(files)
+
+    def compact(self) -> None:
+        """Leave one batch with the current rows of every table; see :meth:`KeyedStore.compact`."""
+        self.done.compact([*self.by_source.values(), self.means])
+        last = self.annual.next_batch() - 1
+        for old in sorted(self.annual.written - {last}):
+            T.delete_path(self.spark, f"{self.annual.data_path}/batch={old}")
+            self.annual.written.remove(old)
+
+
 def fact_tables_refresh(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, batches: int = 1,
     stop_after: int | None = None,
@@ -192,59 +271,29 @@ def fact_tables_refresh(
     layout rows) to the shared folder once, and builds every fact from that copy.  All facts of a
     batch become visible together when the batch's delivery ledger entry is written.  The annual labour-and-output fact pairs a survey with its
     area's output workbook, which may arrive later or be replaced, so it is rebuilt at the end
-    from the stored annual means, stored output facts and the listing (all small).
+    from the stored annual means, stored output facts and the listing (all small), as a new version.
     """
-    root = out_dir or T.work_dir(spark, tables_dir, "refresh")
-    done = KeyedStore(spark, f"{root}/_deliveries", ["source"])
-    stores = {
-        n: KeyedStore(spark, f"{root}/{n}", ["source"], FACT_SCHEMAS[n], committed_by=done) for n in PER_SOURCE_FACTS
-    }
-    stores["annual_means"] = KeyedStore(spark, f"{root}/_annual_means", ["source"], ANNUAL_SCHEMA, committed_by=done)
-    files = T.workbook_files(spark, tables_dir)
-    tagged, ids = arrival_batches(pending_deliveries(files, done), batches)
-    for n, arrival in enumerate(ids):
-        if stop_after is not None and n >= stop_after:
-            break
-        batch_files = tagged.filter(F.col("_arrival") == arrival)
-        batch = done.next_batch()
-        staged = f"{root}/_staged/batch={batch}"
-        cells_of_interest(_cells_of(spark, tables_dir, batch_files)).write.mode("overwrite").parquet(staged)
-        cells = spark.read.parquet(staged)
-
-        def write(name, df):
-            stores[name].write_batch(batch, df, None)
-
-        write("fact_labour_status", FA.labour_status_fact(cells))
-        labour = spark.read.parquet(f"{stores['fact_labour_status'].data_path}/batch={batch}")
-        write("fact_industry_employment", FA.industry_employment(cells))
-        write("fact_youth_national", FA.youth_national(cells))
-        write("fact_gender_unemployment", FA.gender_unemployment(cells))
-        write("fact_neet_by_province", FA.neet_by_province(cells))
-        write("fact_national_sector_totals", FA.national_sector_totals(cells))
-        write("fact_provincial_gdp", FA.provincial_gdp(cells))
-        fit = FC.unemployment_fit(labour)
-        write("fact_projections", FC.project(fit, ["source", "province"]))
-        write("fact_trend_summary", FC.summarise(fit, ["source", "province"]))
-        write("annual_means", FA.annual_labour_means(labour).drop("quarters_present"))
-        done.write_batch(batch, _empty(spark, "source string"), batch_files.select(*DELIVERY))
-    counts = []
-    current = {}
-    for name in PER_SOURCE_FACTS + ["annual_means"]:
-        df = stores[name].current()
-        schema = FACT_SCHEMAS.get(name, ANNUAL_SCHEMA)
-        current[name] = df if df is not None else _empty(spark, schema)
-    annual = FA.labour_gdp_annual(current["annual_means"], current["fact_provincial_gdp"], files)
-    annual_path = f"{root}/fact_unemployment_gdp_annual"
-    annual.write.mode("overwrite").parquet(annual_path)
-    current["fact_unemployment_gdp_annual"] = spark.read.parquet(annual_path)
-    for name in FACT_SCHEMAS:
-        counts.append((name, current[name].count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    store = FactStore(spark, out_dir or T.work_dir(spark, tables_dir, "refresh"))
+    store.refresh(tables_dir, batches, stop_after)
+    return spark.createDataFrame([(name, store.fact(name).count()) for name in FACT_SCHEMAS], "table_name string, row_count bigint")
 
 
 def refreshed_fact(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A fact table as currently held by :func:`fact_tables_refresh` under ``root``."""
-    if name == "fact_unemployment_gdp_annual":
-        return spark.read.parquet(f"{root}/{name}")
-    done = KeyedStore(spark, f"{root}/_deliveries", ["source"])
-    return KeyedStore(spark, f"{root}/{name}", ["source"], FACT_SCHEMAS[name], committed_by=done).current()
+    return FactStore(spark, root).fact(name)
+
+
+def fact_store_compaction(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
+    """Take up landed files, then leave only the current rows of every fact table in its store.
+
+    Returns ``row_count``, the rows that readers see, and ``stored_rows``, all rows in the data files that
+    still belong to the table.  Readers see the same rows before, during and after.
+    """
+    store = FactStore(spark, out_dir or T.run_dir(spark, tables_dir, "compaction"))
+    store.refresh(tables_dir, batches)
+    store.compact()
+    counts = []
+    for name in FACT_SCHEMAS:
+        stored = store.table(name).stored()
+        counts.append((name, store.fact(name).count(), 0 if stored is None else stored.count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint, stored_rows bigint")
