@@ -59,7 +59,6 @@ negligence or other tortious action arising out of or in connection with the use
 NOTICES = [
     ("mit", "released under the [terms of the] mit license"),
     ("apache-2.0", "licensed under the apache license version 2 0"),
-    ("apache-2.0", "you may not use this file except in compliance with the license"),
     ("gpl-2.0", "gnu general public license [as published by the free software foundation] [either] version 2"),
     ("gpl-3.0", "gnu general public license [as published by the free software foundation] [either] version 3"),
     ("cc-by-4.0", "licensed under [a] cc by 4 0"),

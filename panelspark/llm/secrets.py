@@ -71,6 +71,10 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> dic
         "signs": F.regexp_count(value, F.lit("[^\\p{L}\\p{N}_/+-]")) / size,
         "placeholder": value.rlike(r"^[$%<{(\[]|[({\[]|^[*.xX#?-]+$").cast("int"),
         "slashes": F.regexp_count(value, F.lit("/")),
+        # Links, paths, dates and numbers consist of short parts; keys rarely do.
+        "longest_part": F.array_max(F.transform(F.split(value, "[/_+-]"), F.length)),
+        "in_link": before.rlike("(?i)(?:[a-z]://|www\\.|doi\\.|doi:)[^\\s\"'<>]*$").cast("int"),
+        "bases": F.length(F.regexp_replace(low, "[^acgtu]", "")) / size,
         "test_path": F.coalesce(path, F.lit("")).rlike(TEST_PATH).cast("int"),
         "assigned": before.rlike("[=:]\\s*[\"'`]?$").cast("int"),
         # A password's place in an address says as much as a credential word.
@@ -79,12 +83,12 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> dic
     }
 
 
-def example_findings(spark: SparkSession, rows: int = 12000) -> DataFrame:
+def example_findings(spark: SparkSession, rows: int = 16000) -> DataFrame:
     """Made-up labelled findings: ``value``, ``before``, ``after``, ``path``, ``secret`` (1 or 0).
 
     No value is a real credential: all come from hashes of row numbers.  Half are secrets (access
     keys, tokens, passwords, also short ones), half are what scanners confuse with them: commit and file hashes,
-    card numbers, long words, identifiers, paths and placeholders.
+    card numbers, long words, identifiers, placeholders, and ordinary links, paths, dates and numbers.
     """
     draw = lambda salt, n: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
     pick = lambda salt, text: F.element_at(F.array(*map(F.lit, text.split("|"))), draw(salt, len(text.split("|"))) + 1)
@@ -122,6 +126,24 @@ def example_findings(spark: SparkSession, rows: int = 12000) -> DataFrame:
         (F.concat(1 + draw("d", 99999999), pick("unit", "|||.5|-01-02")), secret_name),
         (F.concat(pick("open", "${|<|{{|%(|os.environ[|get("), F.upper(little), pick("close", "}|)|]")), secret_name),
     ]
+    site = F.concat(pick("scheme", "https://|http://|www."), little, pick("tld", ".com|.org|.co.uk|.net|.de"))
+    day = F.concat_ws("-", 1990 + draw("y", 40), F.lpad((1 + draw("m", 12)).cast("string"), 2, "0"), F.lpad((1 + draw("d", 28)).cast("string"), 2, "0"))
+    slug = F.array_join(F.transform(F.sequence(F.lit(1), 2 + draw("w", 4)), lambda i: F.array_join(F.transform(
+        F.sequence(F.lit(1), 2 + F.pmod(F.xxhash64("id", i), F.lit(4)).cast("int")),
+        lambda j: F.element_at(pairs, F.pmod(F.xxhash64("id", i, j), F.size(pairs)).cast("int") + 1)), "")), "-")
+    number = F.conv(F.left(hex_, F.lit(12)), 16, 10)
+    bases = F.translate(F.substring(F.regexp_replace(hex_, "[^0-3]", ""), 1, 16 + draw("n", 16)), "0123", "ACGT")
+    parts = F.concat(F.lit("/"), F.translate(slug, "-", "/"))
+    ordinary = [  # links, paths, dated names, telephone and article numbers, gene sequences
+        (F.concat(F.lit("/"), F.translate(day, "-", "/"), F.lit("/"), slug), site),
+        (F.concat(F.lit("/"), slug, F.lit("-"), F.left(number, F.lit(8))), site), (F.concat(parts, F.lit("/"), slug), site),
+        (F.concat(F.lit("/s"), F.left(number, F.lit(5)), F.lit("-0"), F.substring(number, 5, 2), F.lit("-"), F.substring(number, 7, 4), F.lit("-"), draw("c", 9)), F.lit("https://doi.org/10.1038")),
+        (F.concat(parts, draw("v", 9), F.lit("/"), slug), prose), (F.concat(day, F.lit("-"), slug), prose), (slug, prose),
+        (F.concat_ws("-", F.left(number, F.lit(3)), F.substring(number, 4, 3), F.substring(number, 7, 4), draw("x", 9999)), prose),
+        (F.concat(F.lit("00"), F.left(number, F.lit(2)), F.lit("-"), F.substring(number, 3, 3), F.lit("-"), F.substring(number, 6, 8)), F.concat(prose, pick("call", "call |tel |phone: |fax "))),
+        (bases, prose), (F.lower(bases), prose), (F.upper(F.translate(slug, "-", "_")), prose), (F.translate(slug, "-", "_"), prose),
+    ]
+    harmless = [*harmless, *ordinary]
     choice = lambda cases, i: reduce(
         lambda other, k: F.when(draw("case", len(cases)) == k, cases[k][i]).otherwise(other), range(1, len(cases)), cases[0][i])
     secret = F.col("id") % 2 == 0

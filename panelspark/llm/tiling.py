@@ -16,7 +16,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-WORD = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese write words without spaces, so each of their letters counts as one.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 BASE, PRIME = 1_000_003, (1 << 61) - 1
 
 
@@ -67,15 +69,18 @@ def tile(item: tuple, text: tuple, min_words: int) -> list[tuple[int, int, int]]
 
 
 class Benchmark:
-    """Seeds of a block of benchmark items, ready to be sent to the executors."""
+    """Seeds of a block of benchmark items, ready to be sent to the executors.
 
-    def __init__(self, items: list[tuple[int, str]], min_words: int):
+    Takes items of ``min_words`` words or more, up to ``max_words`` if given.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], min_words: int, max_words: float = float("inf")):
         self.min_words, self.ids, self.words, self.number = min_words, [], [], {}
         for item_id, text in items:
-            words = tuple(self.number.setdefault(w, len(self.number)) for w in WORD.findall((text or "").lower()))
-            if len(words) >= min_words:
+            words = WORD.findall((text or "").lower())
+            if min_words <= len(words) <= max_words:
                 self.ids.append(item_id)
-                self.words.append(words)
+                self.words.append(tuple(self.number.setdefault(w, len(self.number)) for w in words))
         flat = np.array([w for words in self.words for w in (*words, -1)], np.int64)
         owner = np.repeat(np.arange(len(self.words)), [len(w) + 1 for w in self.words])
         places, hashes = self.seeds(flat)
@@ -125,18 +130,26 @@ class Benchmark:
 
 
 def benchmark_blocks(benchmark: DataFrame, min_words: int = 5, block_characters: int = 20_000_000) -> list[Benchmark]:
-    """The benchmark in blocks of about ``block_characters`` each, which bounds what is broadcast."""
+    """The benchmark in blocks of about ``block_characters`` each, which bounds what is broadcast.
+
+    Items shorter than a seed get blocks of their own by length, where the whole item is the seed.
+    """
     rows = benchmark.select("item_id", "text").where("text is not null").distinct()
     total = rows.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     n = total // block_characters + 1
     part = F.pmod(F.xxhash64("text"), F.lit(n))
-    return [Benchmark(sorted(map(tuple, rows.where(part == i).collect()), key=str), min_words) for i in range(n)]
+    blocks = []
+    for i in range(n):
+        items = sorted(map(tuple, rows.where(part == i).collect()), key=str)
+        short = [Benchmark(items, size, size) for size in range(1, min_words)]
+        blocks += [Benchmark(items, min_words), *(b for b in short if b.ids)]
+    return blocks
 
 
 def leaks(text: Column, blocks: list[Benchmark], min_coverage: float = 0.8) -> Column:
     """Array of the benchmark items a text holds: ``item_id``, ``coverage`` and the marked ``tiles``.
 
-    Null and empty texts hold none.  Items with fewer words than a seed are never reported.
+    Null and empty texts hold none.  Items with fewer words than a seed count if they occur whole.
     """
 
     def column(block: Benchmark) -> Column:

@@ -9,6 +9,9 @@ from functools import lru_cache
 
 # Letters and closing marks whose lower case, composition and splitting do not depend on context.
 PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([.,;:!?]*)")
+# Python splits texts at these control characters, tokenizers keep them.
+SEPARATORS = re.compile("[\x1c-\x1f]")
+WORD = re.compile("[\\S\x1c-\x1f]+")
 MOST_WORDS = 600_000
 
 
@@ -65,7 +68,8 @@ class WordCache(dict):
         if len(self) > MOST_WORDS:
             self.clear()
             self.parts.clear()
-        return b"".join(map(self.__getitem__, (text or "").split()))
+        text = text or ""
+        return b"".join(map(self.__getitem__, WORD.findall(text) if SEPARATORS.search(text) else text.split()))
 
 
 @lru_cache(1)

@@ -18,14 +18,15 @@ from pyspark.sql import Column, DataFrame, functions as F
 from panelspark.llm.shared import stored
 
 BINS = 1 << 10
+LARGEST = 1 << 61  # so that the span between two scores is a long as well
 
 
 def fixed_point(vector: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of every component as long; null if the vector or a component is null,
-    not finite or too large for exact integer scores."""
-    limit = float(1 << 31)
-    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < limit))
-    return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    """``floor(scale * x)`` of every component as long; null if the vector or a component is null or not
+    finite.  Results beyond ``LARGEST`` in size count as it."""
+    most = F.lit(float(LARGEST))
+    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(usable, F.transform(vector, lambda x: F.floor(F.greatest(F.least(x.cast("double") * scale, most), -most))))
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -40,10 +41,16 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * max(1, queries.shape[1])
-    if largest < 1 << 53:  # every partial sum is exact in floating point, which is much faster
-        return (queries.astype(float) @ vectors.T.astype(float)).astype(np.int64)
-    return queries @ vectors.T
+    """Inner products of all queries with all vectors; those beyond ``LARGEST`` in size count as it."""
+    size = lambda m: np.abs(m).max(1, initial=0).astype(object)
+    largest = size(vectors) * int(size(queries).max(initial=0)) * max(1, queries.shape[1])
+    out = np.empty((len(queries), len(vectors)), np.int64)
+    plain = largest < 1 << 53  # every partial sum is exact in floating point, which is much faster
+    out[:, plain] = queries.astype(float) @ vectors[plain].T.astype(float)
+    if not plain.all():
+        exact = queries.astype(object) @ vectors[~plain].T.astype(object)
+        out[:, ~plain] = np.clip(exact, -LARGEST, LARGEST).astype(np.int64)
+    return out
 
 
 def _search(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
