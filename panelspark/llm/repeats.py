@@ -232,7 +232,7 @@ def _repeated(parts: list[list[np.ndarray]], width: int) -> tuple[np.ndarray, ..
     return (ids[who], rows[who], np.r_[start[other], start[own] + begin[run]], np.r_[start[other] + size[other], start[own] + end[run]])
 
 
-def without_repeats(docs: DataFrame, width: int = 50, bucket_bytes: int = 16_000_000) -> DataFrame:
+def without_repeats(docs: DataFrame, width: int = 50, bucket_bytes: int = 8_000_000) -> DataFrame:
     """Remove every byte covered by ``width`` (even, 24 or more) bytes that also start in a document with a lesser id.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (removed runs:
