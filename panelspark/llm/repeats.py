@@ -232,7 +232,7 @@ def _repeated(parts: list[list[np.ndarray]], width: int) -> tuple[np.ndarray, ..
     return (ids[who], rows[who], np.r_[start[other], start[own] + begin[run]], np.r_[start[other] + size[other], start[own] + end[run]])
 
 
-def without_repeats(docs: DataFrame, width: int = 50, bucket_bytes: int = 8_000_000) -> DataFrame:
+def without_repeats(docs: DataFrame, width: int = 50, bucket_bytes: int = 12_000_000) -> DataFrame:
     """Remove every byte covered by ``width`` (even, 24 or more) bytes that also start in a document with a lesser id.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (removed runs:
@@ -266,8 +266,8 @@ def without_repeats(docs: DataFrame, width: int = 50, bucket_bytes: int = 8_000_
         if parts:
             yield found(parts)
 
-    runs = stored(pieces.mapInArrow(find, "id long, row long, start long, end long").distinct(), "repeats")
-    runs = runs.groupBy("id", "row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("runs"))
+    runs = stored(pieces.mapInArrow(find, "id long, row long, start long, end long"), "repeats")
+    runs = runs.groupBy("id", "row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.binary()]
