@@ -74,9 +74,10 @@ def term_weights(rows: DataFrame) -> np.ndarray:
 
 
 @lru_cache(1)
-def _axes(vocabulary: int) -> np.ndarray:
-    """A random direction for each token id; sums of them keep the angles between documents."""
-    return np.random.default_rng(0).standard_normal((vocabulary, AXES), np.float32)
+def _axes(vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """A random axis and sign for each token id; sums along them keep the angles between documents."""
+    draw = np.random.default_rng(0)
+    return draw.integers(0, AXES, vocabulary), draw.choice(np.array([-1, 1], np.float32), vocabulary)
 
 
 def wording(ids: pa.Array, doc_ids: pa.Array, idf: np.ndarray) -> np.ndarray:
@@ -84,10 +85,11 @@ def wording(ids: pa.Array, doc_ids: pa.Array, idf: np.ndarray) -> np.ndarray:
 
     The fraction parts documents of equal wording, so that many copies don't fill one shard.
     """
-    axes, rows = _axes(len(idf)), np.zeros((len(ids), AXES + 1), np.float32)
+    (axes, signs), rows = _axes(len(idf)), np.zeros((len(ids), AXES + 1), np.float32)
+    signed = idf * signs
     for row, one in zip(rows, ids):
         terms = np.frombuffer(one.as_py(), "<u4")
-        row[:AXES] = idf[terms] @ axes[terms]
+        row[:AXES] = np.bincount(axes[terms], signed[terms], AXES)
     rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
     mixed = doc_ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     rows[:, AXES] = (mixed >> np.uint64(40)) / np.float32(1 << 24)
@@ -98,16 +100,22 @@ def _side(rows: np.ndarray, axis: np.ndarray) -> np.ndarray:
     return rows[:, :AXES] @ axis + np.float32(1e-3) * rows[:, AXES]
 
 
-def grown_tree(rows: np.ndarray, leaves: int):
-    """Nested (axis, limit, leaves below, lower part, upper part) over rows of :func:`wording`; None is a leaf."""
+def grown_tree(rows: np.ndarray, tokens: np.ndarray, leaves: int):
+    """Nested (axis, limit, leaves below, lower part, upper part) over rows of :func:`wording`; None is a leaf.
+
+    Leaves hold about equally many ``tokens``, which are given by row.
+    """
     if leaves < 2 or len(rows) < 2:
         return None
     low = leaves // 2
     centred = rows[:, :AXES] - rows[:, :AXES].mean(0)
     axis = np.linalg.eigh(centred.T @ centred)[1][:, -1]
     at = _side(rows, axis)
-    limit = np.quantile(at, low / leaves)
-    return axis, limit, low, grown_tree(rows[at <= limit], low), grown_tree(rows[at > limit], leaves - low)
+    order = np.argsort(at)
+    reached = np.cumsum(tokens[order])
+    limit = at[order[np.searchsorted(reached, reached[-1] * low / leaves)]]
+    below = at <= limit
+    return axis, limit, low, grown_tree(rows[below], tokens[below], low), grown_tree(rows[~below], tokens[~below], leaves - low)
 
 
 def leaf_numbers(rows: np.ndarray, tree) -> np.ndarray:
@@ -127,8 +135,8 @@ def leaf_numbers(rows: np.ndarray, tree) -> np.ndarray:
 def related_together(rows: DataFrame, idf: np.ndarray, shard_tokens: int) -> DataFrame:
     """``doc_id`` and ``ids`` of :func:`encoded`, with similar documents in the same partition.
 
-    A partition holds about ``shard_tokens`` tokens, or more where the sample is too small to
-    tell so many apart.
+    A partition holds about ``shard_tokens`` tokens.  Where the sample is too small to tell so
+    many groups apart, each group is dealt to several partitions by id.
     """
     spark, documents = rows.sparkSession, rows.count()
     wanted = min(max(documents // 200, SAMPLE[0]), SAMPLE[1])
@@ -144,9 +152,11 @@ def related_together(rows: DataFrame, idf: np.ndarray, shard_tokens: int) -> Dat
     some = some.mapInArrow(sampled, "row binary, tokens long").collect()
     if not some:
         return rows.select("doc_id", "ids")
-    tokens = sum(r["tokens"] for r in some) / len(some) * documents
-    leaves = max(1, min(round(tokens / shard_tokens), len(some) // 8))
-    tree = grown_tree(np.frombuffer(b"".join(r["row"] for r in some), np.float32).reshape(len(some), -1), leaves)
+    sizes = np.array([r["tokens"] for r in some])
+    wanted = max(1, round(sizes.mean() * documents / shard_tokens))
+    leaves = max(1, min(wanted, len(some) // 8))
+    parts = -(-wanted // leaves)
+    tree = grown_tree(np.frombuffer(b"".join(r["row"] for r in some), np.float32).reshape(len(some), -1), sizes, leaves)
     # Numbers that Spark's hash deals to one partition each.
     dealt = spark.range(32 * leaves).groupBy(F.pmod(F.hash("id"), F.lit(leaves)).alias("to")).agg(F.min("id").alias("id")).collect()
     keys = np.arange(leaves)
@@ -155,17 +165,22 @@ def related_together(rows: DataFrame, idf: np.ndarray, shard_tokens: int) -> Dat
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaf = leaf_numbers(wording(batch.column(1), batch.column(0), idf), tree)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys[leaf])], ["doc_id", "ids", "place"])
+            where = wording(batch.column(1), batch.column(0), idf)
+            part = (where[:, AXES] * parts).astype(np.int64)
+            place = keys[leaf_numbers(where, tree)] + (part << 40)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place)], ["doc_id", "ids", "place"])
 
     found = rows.select("doc_id", "ids").mapInArrow(placed, "doc_id long, ids binary, place long")
-    return found.repartition(leaves, "place").sortWithinPartitions("place", "doc_id").select("doc_id", "ids")
+    return found.repartition(leaves * parts, "place").sortWithinPartitions("place", "doc_id").select("doc_id", "ids")
 
 
 class Index:
-    """A BM25 inverted index over the token ids of a few thousand documents."""
+    """A BM25 inverted index over the token ids of a few thousand documents.
 
-    def __init__(self, texts: list[np.ndarray], idf: np.ndarray, query_terms: int):
+    Terms that a quarter of the documents hold have a full row of weights, the others a posting list.
+    """
+
+    def __init__(self, texts: list[np.ndarray], idf: np.ndarray):
         self.n, vocabulary = len(texts), len(idf)
         lengths = np.array([len(t) for t in texts])
         whole = np.uint32 if self.n * vocabulary < 1 << 32 else np.uint64  # the narrower kind sorts faster
@@ -174,19 +189,34 @@ class Index:
         doc, term = (x.astype(np.int64) for x in np.divmod(keys, whole(vocabulary)))
         norm = K1 * (1 - B + B * lengths / lengths.mean())
         weight = (idf[term] * often * (K1 + 1) / (often + norm[doc])).astype(np.float32)
+        self.queries = np.split(term, np.searchsorted(doc, np.arange(1, self.n)))
+
+        common = np.flatnonzero(np.bincount(term, minlength=vocabulary) * 4 >= self.n)
+        self.row = np.full(vocabulary, -1)
+        self.row[common] = np.arange(len(common))
+        self.full = np.zeros((len(common), self.n), np.float32)
+        held = self.row[term] >= 0
+        self.full[self.row[term[held]], doc[held]] = weight[held]
+
+        doc, term, weight = doc[~held], term[~held], weight[~held]
         order = np.argsort(term.astype(np.uint16) if vocabulary <= 1 << 16 else term, kind="stable")
-        self.doc, self.weight = doc[order], weight[order]
+        self.doc, self.weight = doc[order], weight[order].astype(np.float64)
         self.starts = np.searchsorted(term[order], np.arange(vocabulary + 1))
-        self.queries = []
-        for own in np.split(np.arange(len(keys)), np.searchsorted(doc, np.arange(1, self.n))):
-            best = own if len(own) <= query_terms else own[np.argpartition(-weight[own], query_terms)[:query_terms]]
-            self.queries.append(term[best])
+
+    def scores(self, seed: int) -> np.ndarray:
+        """BM25 of every document for all distinct terms of ``seed``."""
+        terms = self.queries[seed]
+        rows = self.row[terms]
+        asked = np.zeros(len(self.full), np.float32)
+        asked[rows[rows >= 0]] = 1
+        lists = terms[rows < 0]
+        spans = [slice(0, 0), *map(slice, self.starts[lists].tolist(), self.starts[lists + 1].tolist())]
+        doc, weight = (np.concatenate([held[span] for span in spans]) for held in (self.doc, self.weight))
+        return asked @ self.full + np.bincount(doc, weight, self.n)
 
     def neighbours(self, seed: int) -> np.ndarray:
         """All documents, those most like ``seed`` first, ties in order of position."""
-        terms = self.queries[seed]
-        place = np.concatenate([np.arange(a, b) for a, b in zip(self.starts[terms], self.starts[terms + 1])])
-        return np.argsort(-np.bincount(self.doc[place], self.weight[place], self.n), kind="stable")
+        return np.argsort(-self.scores(seed), kind="stable")
 
 
 def fill_windows(lengths: list[int], window: int, neighbours) -> list[list[tuple[int, int, int]]]:
@@ -237,17 +267,15 @@ def powers_of_two(pieces: list[tuple[int, int, int]]) -> list[list[tuple[int, in
     return cut
 
 
-def packed(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2, shard_tokens: int = 4_000_000,
-           query_terms: int = 64) -> DataFrame:
+def packed(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2, shard_tokens: int = 4_000_000) -> DataFrame:
     """Pack all documents into sequences of at most ``window`` tokens, one row per piece.
 
     Columns: ``doc_id``, ``start`` (tokens of the document before the piece), ``ids`` (binary,
     little-endian uint32), ``doc_tokens``, ``sequence_id``, ``offset`` (of the piece in its
     sequence).  Every text is followed by ``end_id``; null and empty texts consist of it alone.
     Every token lies in exactly one piece.  ``tokenizer`` is the path of a tokenizer file that drops
-    white space.  ``shard_tokens`` bounds an index, and with it the documents
-    among which a seed finds neighbours; ``query_terms`` is the number of a seed's
-    heaviest terms that look for neighbours.  Repeated documents are packed as often as they occur.
+    white space.  ``shard_tokens`` bounds an index, and with it the documents among which a seed
+    finds neighbours.  Repeated documents are packed as often as they occur.
     """
     rows = stored(encoded(docs, tokenizer, end_id), "tokens")
     idf = term_weights(rows)
@@ -259,7 +287,7 @@ def packed(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2,
 
         def neighbours(seed: int) -> np.ndarray:
             if not index:
-                index.append(Index([t[-window:] for t in texts], idf, query_terms))
+                index.append(Index([t[-window:] for t in texts], idf))
             return index[0].neighbours(seed)
 
         windows = fill_windows([len(t) for t in texts], window, neighbours)

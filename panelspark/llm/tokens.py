@@ -7,8 +7,9 @@ import re
 from array import array
 from functools import lru_cache
 
-# Letters and closing marks whose lower case, composition and splitting do not depend on context.
-PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([.,;:!?]*)")
+# Letters and closing marks whose lower case, composition and splitting do not depend on context:
+# all ASCII marks but the apostrophe, which can begin a token, and "<", which can begin a control token.
+PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
 # Python splits texts at these control characters, tokenizers keep them.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WORD = re.compile("[\\S\x1c-\x1f]+")

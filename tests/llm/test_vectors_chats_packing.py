@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from panelspark.llm.chat import escaped, formatted_chats, loss_texts, overlapping, parsed, unescaped
-from panelspark.llm.packing import fill_windows, grown_tree, leaf_numbers, packed, powers_of_two, wording
+from panelspark.llm.packing import B, K1, Index, fill_windows, grown_tree, leaf_numbers, packed, powers_of_two, wording
 from panelspark.llm.tokens import tokenizer_path
 from panelspark.llm.topk import fixed_point, top_k
 
@@ -97,10 +97,34 @@ def test_related_documents_meet_from_anywhere_in_the_input(spark):
     assert np.mean(pairs) > 0.5
 
 
+def test_scores_are_those_of_bm25_over_all_terms():
+    draw = np.random.default_rng(5)
+    texts = [np.minimum(draw.geometric(0.05, n), 99).astype("<u4") for n in draw.integers(1, 300, 60)]
+    idf = draw.random(100).astype(np.float32)
+    mean = np.mean([len(t) for t in texts])
+    index = Index(texts, idf)
+    for seed in (0, 7, 59):
+        wanted = []
+        for t in texts:
+            often = [np.count_nonzero(t == term) for term in set(texts[seed].tolist())]
+            norm = K1 * (1 - B + B * len(t) / mean)
+            wanted.append(sum(idf[term] * n * (K1 + 1) / (n + norm) for term, n in zip(set(texts[seed].tolist()), often)))
+        np.testing.assert_allclose(index.scores(seed), wanted, rtol=1e-4)
+        assert sorted(index.neighbours(seed).tolist()) == list(range(60))
+
+
+def test_leaves_hold_equal_numbers_of_tokens():
+    draw = np.random.default_rng(1)
+    rows = draw.standard_normal((4000, 65)).astype(np.float32)
+    tokens = draw.choice([10, 1000], 4000)
+    held = np.bincount(leaf_numbers(rows, grown_tree(rows, tokens, 6)), tokens, 6)
+    assert held.max() < 1.05 * held.min()
+
+
 def test_many_copies_are_spread_over_the_shards():
     ids = pa.array([np.arange(9, dtype="<u4").tobytes()] * 4000, pa.binary())
     rows = wording(ids, pa.array(range(4000)), np.ones(9, np.float32))
-    assert np.bincount(leaf_numbers(rows, grown_tree(rows[::4], 8)), minlength=8).max() < 800
+    assert np.bincount(leaf_numbers(rows, grown_tree(rows[::4], np.ones(1000), 8)), minlength=8).max() < 800
 
 
 def test_pipeline(spark, data_root):
