@@ -10,6 +10,7 @@ from panelspark.operators import forecast as FC
 from panelspark.operators import layouts as L
 from panelspark.operators import measures as M
 from panelspark.operators import releases as R
+from panelspark.operators.balancing import quarterly_output
 from panelspark.operators.seasonal import seasonally_adjusted
 from panelspark.sources import tables as T
 
@@ -133,3 +134,13 @@ def output_unemployment_link(
 ) -> DataFrame:
     """How far unemployment moves with regional output in each area."""
     return M.output_unemployment_link(area_labour_gdp_annual(spark, tables_dir, last_year_col, **header))
+
+
+def quarterly_output_panel(
+    spark: SparkSession, tables_dir: str, last_year_col: int = L.LAST_YEAR_COL, **header: int
+) -> DataFrame:
+    """Each province's regional output per quarter, estimated from yearly output and employment."""
+    files = T.workbook_files(spark, tables_dir)
+    gdp = FA.provincial_gdp(T.sheet_cells(spark, tables_dir), last_year_col).withColumnRenamed("source", "output_source")
+    output = FA.output_workbook_by_area(files).join(gdp, "output_source")
+    return quarterly_output(merged_panel(spark, tables_dir, **header), output)

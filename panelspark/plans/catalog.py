@@ -76,6 +76,8 @@ JOBS = {
     "streaming_labour_status": panels.streaming_labour_status,
     "streaming_sector_totals": panels.streaming_sector_totals,
     "employment_shift_share": reports.employment_shift_share,
+    "balanced_employment_panel": reports.balanced_employment_panel,
+    "quarterly_output_panel": areas.quarterly_output_panel,
     "sector_trend_outlook": reports.sector_trend_outlook,
     "dashboard_slice": reports.dashboard_slice,
     "key_findings": reports.key_findings,

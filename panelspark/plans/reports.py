@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark.operators import facts as FA
 from panelspark.operators import forecast as FC
 from panelspark.operators import measures as M
+from panelspark.operators.balancing import balanced_employment
 from panelspark.operators.quality import province_sources
 from panelspark.plans.build import stage_cells
 from panelspark.sources import boundaries as B
@@ -163,6 +164,12 @@ def employment_shift_share(
     return M.employment_shift_share(_industry(spark, tables_dir, **header), base, end)
 
 
+def balanced_employment_panel(spark: SparkSession, tables_dir: str, **header: int) -> DataFrame:
+    """Employment by sector and province that adds up to the published sector and province totals."""
+    read = lambda rows: rows(spark, tables_dir, **header)
+    return balanced_employment(read(_industry), read(_labour), read(_sectors))
+
+
 def sector_trend_outlook(spark: SparkSession, tables_dir: str, **header: int) -> DataFrame:
     """Worsening and improving sectors of each province by their relative employment trend."""
     fit = FC.fit_trends(_industry(spark, tables_dir, **header), ["source", "sector", "province"], "employed")
