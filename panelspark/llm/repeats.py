@@ -7,8 +7,8 @@ steps find it:
    the least hash inside the window.  Keys deal the pieces to buckets of bounded size.  Of equal
    pieces that a task meets, only the one with the least document is sent on; the others are
    repeated from end to end.  So a passage in very many documents reaches its bucket once a task.
-2. In a bucket, equal pieces become one.  The pieces of keys that several documents share go into
-   shards, each with its own BWT.  The BWTs are merged by refining their interleaving: each
+2. In a bucket, equal pieces become one.  The pieces of keys that several documents share, with enough
+   bytes beside the hashed ones to fill half a window, go into shards, each with its own BWT.  The BWTs are merged by refining their interleaving: each
    round orders it by a few more of the suffixes' first bytes, and the borders between blocks tell the
    common prefixes.  At ``width`` bytes a block is one repeated interval.
 3. Each document gets its repeated windows back and loses the bytes they cover.
@@ -117,7 +117,7 @@ def _pieces(docs: DataFrame, width: int, buckets: int) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=3)
+        packer = zstandard.ZstdCompressor(level=5)
         least: dict[bytes, int] = {}  # repeated pieces with the least document seen in this task
 
         def packed(texts: list[bytes], ids: list[int], rows: list[int]) -> pa.RecordBatch:
@@ -192,14 +192,43 @@ def _unpacked(docs: int, pieces: int, data: bytes) -> list[np.ndarray]:
     return [ids[of], rows[of], key, start, size.astype(np.int64), np.frombuffer(raw, np.uint8, offset=at)]
 
 
+def _shared(group: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The places of all groups that several owners share, one group after another in ascending order."""
+    order = np.argsort(group)
+    new = np.flatnonzero(np.r_[True, group[order[1:]] != group[order[:-1]]][:len(order)])
+    if not len(new):
+        return order
+    several = np.minimum.reduceat(owner[order], new) < np.maximum.reduceat(owner[order], new)
+    return order[np.repeat(several, np.diff(np.r_[new, len(order)]))]
+
+
+def may_share_windows(text: np.ndarray, size: np.ndarray, owner: np.ndarray, width: int) -> np.ndarray:
+    """Which pieces may share a window of ``width`` bytes with a piece of another owner.
+
+    ``text``: pieces of one key each, with a byte after each that counts in ``size``.  All windows of a
+    piece hold its least gram, and to the left or right of it at least half of their other bytes.  So
+    pieces that share a window also share the gram with that many bytes on one side.
+    """
+    at, half = np.cumsum(size) - size, (width - GRAM) // 2
+    gram = np.r_[window_keys(text, GRAM), np.zeros(GRAM - 1, np.uint64)]
+    gram[_ranges(at + size - GRAM, np.full(len(at), GRAM))] = np.iinfo(np.uint64).max  # these reach past their piece
+    spot = np.flatnonzero(gram == np.repeat(np.minimum.reduceat(gram, at), size))
+    piece = np.searchsorted(at, spot, "right") - 1
+    left, right = spot - half >= at[piece], spot + GRAM + half < (at + size)[piece]
+    begin, piece = np.r_[spot[left] - half, spot[right]], np.r_[piece[left], piece[right]]
+    words, side = np.ndarray(len(text) - 7, "<u8", text, strides=(1,)), np.zeros(len(begin), np.uint64)
+    for i in (*range(0, half + GRAM - 8, 8), half + GRAM - 8):
+        side = (side ^ (side >> np.uint64(29)) ^ words[begin + i]) * MIX
+    found = np.zeros(len(at), bool)
+    found[piece[_shared(side, owner[piece])]] = True
+    return found
+
+
 def _repeated(parts: list[list[np.ndarray]], width: int) -> tuple[np.ndarray, ...]:
     """Runs of repeated windows in a bucket: document, row, first byte, end."""
     ids, rows, key, start, size, text = (np.concatenate(p) for p in zip(*parts))
     begin = np.cumsum(size) - size
-    order = np.lexsort((ids, key))
-    new = np.flatnonzero(np.r_[True, np.diff(key[order].astype(np.int64)) != 0])
-    shared = np.minimum.reduceat(ids[order], new) < np.maximum.reduceat(ids[order], new)
-    live = order[np.repeat(shared, np.diff(np.r_[new, len(order)]))]
+    live = _shared(key, ids)
     ids, rows, start, size, begin = ids[live], rows[live], start[live], size[live], begin[live]
     whole = text.tobytes()
     number: dict[bytes, int] = {}  # equal pieces count once, with their least document
@@ -209,20 +238,24 @@ def _repeated(parts: list[list[np.ndarray]], width: int) -> tuple[np.ndarray, ..
     least = np.full(len(number), np.iinfo(np.int64).max)
     np.minimum.at(least, kind, ids)
     length = np.array([len(p) for p in number])
-    # pieces are numbered in the order of their keys, so they can be merged a few keys at a time
-    new = np.flatnonzero(np.diff(key[live][np.unique(kind, return_index=True)[1]].astype(np.int64), prepend=-1) != 0)
-    part = (np.cumsum(length + 1) - length - 1)[new] // MERGED
-    cuts = [*new[np.diff(part, prepend=-1) != 0].tolist(), len(number)]
-    distinct, found = list(number), []
-    for i, j in zip(cuts, cuts[1:]):
-        joined = np.frombuffer(b"\xff".join(distinct[i:j]) + b"\xff", np.uint8) + np.uint8(1)  # UTF-8 has no byte 255
-        size_ = length[i:j] + 1
-        at, owner = np.cumsum(size_) - size_, np.repeat(least[i:j], size_)
-        earlier = first_owner(joined, owner, width) < owner
-        earlier[_ranges(at + size_ - width, np.full(j - i, width))] = False  # no whole window starts here
+    distinct, kind_key = list(number), key[live][np.unique(kind, return_index=True)[1]].astype(np.int64)
+
+    def portions(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """A few keys' pieces at a time, as they are numbered in the order of their keys: numbers, sizes, text."""
+        new = np.flatnonzero(np.diff(kind_key[chosen], prepend=-1) != 0)
+        part = (np.cumsum(length[chosen] + 1) - length[chosen] - 1)[new] // MERGED
+        for some in np.split(chosen, new[np.diff(part, prepend=0) != 0]):
+            yield some, length[some] + 1, np.frombuffer(b"\xff".join([*(distinct[i] for i in some.tolist()), b""]), np.uint8)
+
+    chosen = [some[may_share_windows(joined, size_, least[some], width)] for some, size_, joined in portions(np.arange(len(number)))]
+    chosen, found = np.concatenate(chosen), [(np.zeros(0, np.int64),) * 3]
+    for some, size_, joined in portions(chosen) if len(chosen) else ():
+        at, owner = np.cumsum(size_) - size_, np.repeat(least[some], size_)
+        earlier = first_owner(joined + np.uint8(1), owner, width) < owner  # UTF-8 has no byte 255
+        earlier[_ranges(at + size_ - width, np.full(len(some), width))] = False  # no whole window starts here
         edge = np.flatnonzero(np.diff(earlier, prepend=False, append=False)).reshape(-1, 2)
         piece = np.searchsorted(at, edge[:, 0], "right") - 1
-        found.append((piece + i, edge[:, 0] - at[piece], edge[:, 1] - at[piece] + width - 1))
+        found.append((some[piece], edge[:, 0] - at[piece], edge[:, 1] - at[piece] + width - 1))
     # the least document of a piece loses the windows found above, every other document the whole piece
     of, begin, end = (np.concatenate(f) for f in zip(*found))
     runs = np.bincount(of, minlength=len(number))
