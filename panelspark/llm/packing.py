@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
@@ -24,6 +25,7 @@ from panelspark.llm.tokens import load_tokenizer, word_cache
 
 K1, B = 1.2, 0.75
 AXES = 64  # of the space in which documents are compared before they are dealt to shards
+ENCODED_BYTES = 16 << 20  # of texts that are encoded together
 SAMPLE = (20_000, 200_000)  # least and most documents that the tree is grown from
 
 
@@ -38,16 +40,14 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         cache, end = word_cache(tokenizer), np.array([end_id], "<u4").tobytes()
         size = max(end_id + 1, load_tokenizer(tokenizer).get_vocab_size())
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids = [cache.encode(text.as_py()) + end for text in batch.column(1)]
-            seen = np.zeros(size, "<i4")
-            for one in ids:
-                held = np.zeros(size, "<i4")
-                held[np.frombuffer(one, "<u4")] = 1
-                seen += held
-            counts = pa.array([seen.tobytes()] + [None] * (len(ids) - 1), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), counts], ["doc_id", "ids", "frequencies"])
+            step = 1 + batch.num_rows * ENCODED_BYTES // max(batch.nbytes, 1)
+            for some in (batch.slice(at, step) for at in range(0, batch.num_rows, step)):
+                ids = pc.binary_join_element_wise(cache.encode_all(some.column(1)), end, b"")
+                seen = np.zeros(size, "<i4")
+                for one in ids:
+                    seen[np.frombuffer(one.as_buffer(), "<u4")] += 1  # once for each distinct id
+                counts = pa.array([seen.tobytes()] + [None] * (len(ids) - 1), pa.binary())
+                yield pa.RecordBatch.from_arrays([some.column(0), ids, counts], ["doc_id", "ids", "frequencies"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary, frequencies binary")
 
